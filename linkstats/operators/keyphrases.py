@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkstats.functions.text import MAX_NGRAM, is_blank, ngrams, normalized_text, tokens
+from linkstats.functions.text import is_blank, normalized_text
 from linkstats.operators.links import linking_pages, page_anchors
+from linkstats.operators.mentions import row_ngrams
 
 # Largest dictionary (rows, characters) matched by broadcasting it to every task.
 BROADCAST_MAX_PHRASES = 2_000
@@ -157,8 +158,7 @@ def whole_word_matches(pages: DataFrame, dictionary: DataFrame, key: str = "page
 
     An equi-join of each page's distinct word n-grams with the dictionary.
     """
-    grams = F.array_distinct(ngrams(tokens(F.col("text"), lower=True), 1, MAX_NGRAM))
-    page_grams = linking_pages(pages, title_filter=None).select(key, F.explode(grams).alias("mention"))
+    page_grams = row_ngrams(linking_pages(pages, title_filter=None), [key], lower=True)
     return page_grams.join(dictionary.select("mention", "multiplicity"), "mention").select(
         key, "mention", "multiplicity"
     )
