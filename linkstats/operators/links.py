@@ -29,7 +29,7 @@ from linkstats.functions.wikitext import (
 TitleFilter = Callable[[Column], Column]
 
 
-def page_links(pages: DataFrame, key: str = "page_id") -> DataFrame:
+def page_links(pages: DataFrame, key: str = "page_id", extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per page and distinct link body: ``key``, ``title``, ``raw``.
 
     Bodies are de-duplicated inside each page before labels and sections are
@@ -37,7 +37,7 @@ def page_links(pages: DataFrame, key: str = "page_id") -> DataFrame:
     ``key`` names the page identity; parsed dump records may use another
     column than ``page_id``, since their page ids can repeat.
     """
-    keys = ["page_id", key] if key != "page_id" else ["page_id"]
+    keys = list(dict.fromkeys(["page_id", key, *extra]))
     return pages.select(*keys, "title", F.explode(link_bodies(F.col("text"))).alias("raw"))
 
 
@@ -72,16 +72,17 @@ def link_edges(
     title_filter: TitleFilter | None = keeps_title,
     namespaces: list[str] = NAMESPACES,
     distinct: bool = False,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """The link graph as ``(target, page_id)`` rows, one per page and distinct body.
 
     Repeats and self-links are included; ``distinct=True`` keeps each
-    ``(target, page_id)`` pair once.
+    ``(target, page_id)`` pair once. ``extra`` columns of the page ride along.
     """
     edges = (
-        page_links(linking_pages(pages, title_filter))
+        page_links(linking_pages(pages, title_filter), extra=extra)
         .filter(keeps_link(F.col("raw"), namespaces))
-        .select(link_target(F.col("raw"), F.col("title")).alias("target"), "page_id")
+        .select(link_target(F.col("raw"), F.col("title")).alias("target"), "page_id", *extra)
     )
     return edges.dropDuplicates(["target", "page_id"]) if distinct else edges
 

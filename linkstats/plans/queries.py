@@ -7,9 +7,13 @@ read the tables lazily and return DataFrames; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkstats.operators import graph, keyphrases, links, mentions, pages
-from linkstats.sources import tables
+from linkstats.operators import approx, graph, keyphrases, links, mentions, pages
+from linkstats.plans import jobs
+from linkstats.session import scratch_path
+from linkstats.sources import page_records, sinks, tables
+from linkstats.sources.dump import dump_records
 
 
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,3 +215,100 @@ def top_keyphrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyphraseness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyphrases.keyphraseness_quantiles(keyphraseness(spark, data_dir))
+
+
+# ---------------------------------------------------------------- dumps and page records
+
+
+def flatten_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.flatten_dump(tables.dump_lines(spark, data_dir), scratch_path(spark, "flatten_dump"))
+
+
+def read_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dump_records(tables.dump_lines(spark, data_dir), joiner="\n", trim=False)
+
+
+def flatten_dump_spaced(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dump_records(tables.dump_lines(spark, data_dir), joiner=" ")
+
+
+def parse_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.parse_page_records(
+        tables.page_records(spark, data_dir), scratch_path(spark, "parse_pages")
+    )
+
+
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_records.rejected_pages(tables.page_records(spark, data_dir))
+
+
+def dump_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "dump_pages")
+    records = jobs.flatten_dump(tables.dump_lines(spark, data_dir), out)
+    return jobs.parse_page_records(records, out, key=jobs.RECORD_KEY)
+
+
+def inlink_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.inlink_lists(tables.page_records(spark, data_dir), scratch_path(spark, "inlink_lists"))
+
+
+def mention_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.mention_candidates(
+        tables.text_lines(spark, data_dir), scratch_path(spark, "mention_candidates")
+    )
+
+
+def keyphraseness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.keyphraseness_over_records(
+        tables.page_records(spark, data_dir),
+        tables.phrase_list(spark, data_dir),
+        scratch_path(spark, "keyphraseness"),
+    )
+
+
+def dump_link_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.dump_link_statistics(
+        tables.dump_lines(spark, data_dir),
+        tables.phrase_list(spark, data_dir),
+        scratch_path(spark, "dump_link_statistics"),
+    )
+
+
+def keyphraseness_from_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.keyphraseness_from_candidates(
+        tables.text_lines(spark, data_dir),
+        current_pages(spark, data_dir),
+        scratch_path(spark, "keyphraseness_from_candidates"),
+    )
+
+
+def current_pages_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.current_pages_snapshot(
+        tables.revisions(spark, data_dir), scratch_path(spark, "current_pages")
+    )
+
+
+# ---------------------------------------------------------------- text files as written
+
+
+def keyphraseness_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "keyphraseness_lines")
+    sinks.write_lines(sinks.score_lines(keyphraseness(spark, data_dir)), out)
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+def histogram_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "histogram_lines")
+    sinks.write_lines(sinks.histogram_lines(keyphraseness_histogram(spark, data_dir)), out)
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_inlink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_inlink_counts(_edges(spark, data_dir))
+
+
+def approx_top_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_targets(_edges(spark, data_dir))

@@ -16,14 +16,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is configured."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and job outputs.
+
+    ``spark.checkpoint.dir`` when the cluster names one; otherwise a folder
+    inside the session's warehouse, which is where Spark keeps managed
+    tables and so is shared storage as well.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; configure a shared folder for job outputs"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_linkstats_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root
 
