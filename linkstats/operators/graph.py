@@ -205,14 +205,16 @@ def resolve_redirect_targets(edges: DataFrame, redirect_rows: DataFrame, chains:
     """Replace targets that name a redirect page by the end of its chain.
 
     The redirect with the largest ``page_id`` among those sharing a title
-    decides; a looping chain leaves the target as written.
+    decides; a looping chain leaves the target as written. Other columns of
+    ``edges`` are kept.
     """
     owners = redirect_rows.groupBy("title").agg(F.max("page_id").alias("page_id"))
     resolved = owners.join(chains.filter(~F.col("is_cycle")), "page_id").select(
         F.col("title").alias("target"), "final_target"
     )
+    others = [c for c in edges.columns if c != "target"]
     return edges.join(resolved, "target", "left").select(
-        F.coalesce("final_target", "target").alias("target"), "page_id"
+        F.coalesce("final_target", "target").alias("target"), *others
     )
 
 
@@ -223,60 +225,78 @@ def link_pagerank(
     pages: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 1000,
+    rel_tol: float = 1e-7,
+    max_iter: int = 10000,
     checkpoint_every: int = 10,
     partitions: int | None = None,
 ) -> DataFrame:
     """PageRank over the page-to-page graph with uniform teleport and dangling mass.
 
     r(Y) = (1 - d)/N + d * (sum over X->Y of r(X)/k(X) + D/N), D being the rank
-    held by pages without out-links. The edge table is hash-partitioned by
-    source once and cached; ranks use the same partitioning, so each round
-    shuffles only the per-target contributions (combined map-side). Iterates
-    until the L1 change falls below ``tol`` (ranks sum to 1).
+    held by pages without out-links. Power iteration until every rank is
+    within ``rel_tol`` (relative) of the fixed point: the L1 error after a
+    round is at most d/(1-d) times that round's L1 change, and every rank is
+    at least (1-d)/N, which gives the stopping threshold.
+
+    The edge table, plus one "carry" row per page, is hash-partitioned by
+    source once and stored; ranks keep the same partitioning, so each round
+    is a co-partitioned join and one shuffle of per-target sums (combined
+    map-side). Each round reads the previous ranks once, so plans grow by
+    one join per round, and lineage is cut every ``checkpoint_every`` rounds.
+    One small aggregate per round gives both the change and the next
+    round's dangling mass.
     """
     spark = pages.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = pages.select(F.col("page_id").alias("node")).distinct()
     pairs = page_links_to_pages(edges, pages)
     out_deg = pairs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("k"))
-    graph = cut_lineage(
-        pairs.join(out_deg.withColumnRenamed("node", "src"), "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("k")).alias("w"))
-        .repartition(n_parts, "src")
+    # A carry row (src = dst, null weight) brings each page's own rank and flag along.
+    carry = nodes.select(
+        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("double").alias("w")
     )
-    base = cut_lineage(
+    links = pairs.join(out_deg.withColumnRenamed("node", "src"), "src").select(
+        "src", "dst", (F.lit(1.0) / F.col("k")).alias("w")
+    )
+    graph = cut_lineage(links.unionByName(carry).repartition(n_parts, "src"))
+    ranks = cut_lineage(
         nodes.join(out_deg, "node", "left")
         .select("node", F.col("k").isNull().alias("dangling"))
         .repartition(n_parts, "node")
     )
-    n = base.count()
+    stats = ranks.agg(F.count(F.lit(1)), F.sum(F.col("dangling").cast("long"))).first()
+    n = stats[0]
     if n == 0:
         return spark.createDataFrame([], "page_id bigint, rank double")
-    ranks = cut_lineage(base.withColumn("rank", F.lit(1.0 / n)))
+    tol = rel_tol * (1.0 - damping) ** 2 / (damping * n)
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    dangling_mass = (stats[1] or 0) / n
+    previous = None
     for i in range(max_iter):
-        dangling_mass = ranks.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
-        contrib = (
-            graph.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
-        )
-        new = ranks.select("node", "dangling", F.col("rank").alias("old")).join(
-            contrib, "node", "left"
+        joined = graph.join(ranks.withColumnRenamed("node", "src"), "src")
+        is_carry = F.col("w").isNull()
+        new = joined.groupBy(F.col("dst").alias("node")).agg(
+            F.max(F.when(is_carry, F.col("dangling"))).alias("dangling"),
+            F.max(F.when(is_carry, F.col("rank"))).alias("old"),
+            F.sum(F.when(~is_carry, F.col("rank") * F.col("w"))).alias("inflow"),
         ).select(
             "node",
             "dangling",
+            "old",
             (
                 F.lit((1.0 - damping) / n)
                 + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))
             ).alias("rank"),
-            "old",
         )
         new = cut_lineage(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks.unpersist()
+        change, dangling_mass = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))),
+        ).first()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         ranks = new.select("node", "dangling", "rank")
-        if change < tol:
+        if change <= tol:
             break
     return ranks.select(F.col("node").alias("page_id"), "rank")

@@ -44,6 +44,18 @@ def current_pages_snapshot(revisions: DataFrame, out: str) -> DataFrame:
     return _stored(pages.current_pages(revisions), out)
 
 
+def merge_into_pages(current: DataFrame, batch: DataFrame, out: str, resume: bool = True) -> DataFrame:
+    """Upsert a batch of revisions into a stored page table, writing the merged table to ``out``.
+
+    Per page the row with the largest ``rev_id`` wins, so late and repeated
+    revisions change nothing and re-applying a batch is harmless. The merged
+    table goes to a new folder (a table is never overwritten while it is
+    being read); a committed ``out`` is kept as is when ``resume``, so a
+    rerun after a stop neither loses nor doubles rows.
+    """
+    return _stored(pages.merge_revisions(current, batch), out, resume)
+
+
 def flatten_dump(lines: DataFrame, out: str, joiner: str = "") -> DataFrame:
     """Cut dump lines into page records, store them keyed, and write one page per text line."""
     records = _stored(dump_records(lines, joiner=joiner), _out(out, "records"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.operators import approx, graph, keyphrases, links, mentions, pages
+from linkstats.operators import approx, disambiguation, graph, keyphrases, links, mentions, pages
 from linkstats.plans import jobs
 from linkstats.session import scratch_path
 from linkstats.sources import page_records, sinks, tables
@@ -127,6 +127,11 @@ def namespace_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def entity_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
+    senses = disambiguation.sense_table(current_pages(spark, data_dir))
+    return disambiguation.disambiguate(tables.text_lines(spark, data_dir), senses)
+
+
 # ---------------------------------------------------------------- mentions
 
 

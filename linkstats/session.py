@@ -30,16 +30,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is set."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-        root = fallback
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder, unique to this call."""
     return os.path.join(checkpoint_root(spark), "linkstats", f"{name}-{uuid.uuid4().hex}")

@@ -34,12 +34,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    from linkstats.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
