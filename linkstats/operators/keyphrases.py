@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from linkstats.functions.text import is_blank, normalized_text
 from linkstats.operators.links import linking_pages, page_anchors
 from linkstats.operators.mentions import row_ngrams
+from linkstats.session import cut_lineage
 
 # Largest dictionary (rows, characters) matched by broadcasting it to every task.
 BROADCAST_MAX_PHRASES = 2_000
@@ -128,6 +129,12 @@ def dictionary_size(dictionary: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["chars"])
 
 
+def fits_broadcast(dictionary: DataFrame) -> bool:
+    """True when the dictionary is within the broadcast bounds (one small aggregation)."""
+    rows, chars = dictionary_size(dictionary)
+    return rows <= BROADCAST_MAX_PHRASES and chars <= BROADCAST_MAX_CHARS
+
+
 def mention_matches(
     norm_pages: DataFrame,
     dictionary: DataFrame,
@@ -143,9 +150,7 @@ def mention_matches(
     Both give the same rows.
     """
     if strategy == "auto":
-        rows, chars = dictionary_size(dictionary)
-        small = rows <= BROADCAST_MAX_PHRASES and chars <= BROADCAST_MAX_CHARS
-        strategy = "broadcast" if small else "qgram"
+        strategy = "broadcast" if fits_broadcast(dictionary) else "qgram"
     if strategy == "broadcast":
         return matches_by_broadcast(norm_pages, dictionary, key)
     if strategy == "qgram":
@@ -226,13 +231,22 @@ def keyphraseness(
     A positive score needs the phrase to be some page's anchor, so the
     dictionary is first reduced to anchor phrases with a semi-join; the
     expensive substring join then only sees phrases that can score. This
-    changes no score.
+    changes no score. With ``strategy="auto"`` the substring join broadcasts
+    the pruned dictionary when its size is proven small, else uses q-grams.
     """
     anchors = page_anchors(pages, key=key)
     pruned = dictionary.join(distinct_anchor_phrases(anchors, fold_case), "mention", "left_semi")
     if whole_words:
         matches = whole_word_matches(pages, pruned, key)
     else:
+        if strategy == "auto":
+            # The whole dictionary bounds the pruned one and is cheap to measure;
+            # only when it is too big is the pruned one stored and measured.
+            if fits_broadcast(dictionary):
+                strategy = "broadcast"
+            else:
+                pruned = cut_lineage(pruned)
+                strategy = "broadcast" if fits_broadcast(pruned) else "qgram"
         matches = mention_matches(normalized_pages(pages, key), pruned, key, strategy)
     return scores(mention_counts(flag_linked(matches, anchors, key, fold_case)))
 

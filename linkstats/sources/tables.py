@@ -22,7 +22,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give ``df`` at least one partition per core of the cluster.
+
+    Parquet splits a file only at row-group boundaries, so a table stored in
+    few row groups scans as few tasks, and the per-row text work that runs
+    in the scan stage (link extraction, word n-grams) would use few cores.
+    Such a scan is dealt round-robin over the cores; a table that already
+    scans as many splits, as a large one does, is left as it is. Filters and
+    column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def revisions(spark: SparkSession, data_dir: str) -> DataFrame:
