@@ -127,6 +127,10 @@ def namespace_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mention_senses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disambiguation.sense_table(current_pages(spark, data_dir))
+
+
 def entity_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
     senses = disambiguation.sense_table(current_pages(spark, data_dir))
     return disambiguation.disambiguate(tables.text_lines(spark, data_dir), senses)
