@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 TABLES = (
     "page_revisions",
@@ -42,7 +44,16 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_revisions")
+    """The revision history, with save times as ``TIMESTAMP``.
+
+    Files that store ``rev_ts`` without a time zone are read as wall-clock
+    times in the session time zone, so every reader (batch or stream) sees
+    the same type.
+    """
+    df = read_table(spark, data_dir, "page_revisions")
+    if isinstance(df.schema["rev_ts"].dataType, TimestampNTZType):
+        df = df.withColumn("rev_ts", F.col("rev_ts").cast("timestamp"))
+    return df
 
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:

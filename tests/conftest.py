@@ -97,6 +97,6 @@ def compare_with_sql(spark, query, sql: str, folder: str, rel=1e-9, nonempty=Tru
     actual = [tuple(r) for r in df.collect()]
     expected = duck(folder).execute(sql).fetchall()
     if nonempty:
-        assert expected, "reference returned no rows"
+        assert expected, "the SQL returned no rows"
     assert_same_rows(actual, expected, rel)
     return actual
