@@ -233,25 +233,27 @@ def link_pagerank(
     """PageRank over the page-to-page graph with uniform teleport and dangling mass.
 
     r(Y) = (1 - d)/N + d * (sum over X->Y of r(X)/k(X) + D/N), D being the rank
-    held by pages without out-links. Power iteration until every rank is
-    within ``rel_tol`` (relative) of the fixed point: the L1 error after a
-    round is at most d/(1-d) times that round's L1 change, and every rank is
-    at least (1-d)/N, which gives the stopping threshold.
-
-    The edge table, plus one "carry" row per page, is hash-partitioned by
-    source once and stored; ranks keep the same partitioning, so each round
-    is a co-partitioned join and one shuffle of per-target sums (combined
-    map-side). Each round reads the previous ranks once, so plans grow by
-    one join per round, and lineage is cut every ``checkpoint_every`` rounds.
-    One small aggregate per round gives both the change and the next
-    round's dangling mass.
+    held by pages without out-links. Because teleport and dangling mass are
+    both spread uniformly, r is the L1-normalised solution x of
+    x(Y) = (1 - d)/N + d * sum over X->Y of x(X)/k(X), with pages without
+    out-links simply sending nothing (Langville and Meyer, 2006). Rounds of
+    that iteration need no global sum, so they are chained lazily and
+    evaluated ``checkpoint_every`` at a time in one job that also cuts the
+    lineage with a reliable checkpoint; then one small aggregate checks
+    convergence. Iteration stops once every rank is provably within
+    ``rel_tol`` (relative) of the fixed point: the L1 error is at most
+    d/(1-d) times the last round's L1 change and every x is at least (1-d)/N.
+
+    The edge table, plus one "carry" row per page that keeps pages without
+    in-links, is hash-partitioned by source once and stored; ranks are
+    grouped by the same key, so each round is a co-partitioned join and one
+    shuffle of per-target sums (combined map-side).
     """
     spark = pages.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = pages.select(F.col("page_id").alias("node")).distinct()
     pairs = page_links_to_pages(edges, pages)
     out_deg = pairs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("k"))
-    # A carry row (src = dst, null weight) brings each page's own rank and flag along.
     carry = nodes.select(
         F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("double").alias("w")
     )
@@ -259,44 +261,33 @@ def link_pagerank(
         "src", "dst", (F.lit(1.0) / F.col("k")).alias("w")
     )
     graph = cut_lineage(links.unionByName(carry).repartition(n_parts, "src"))
-    ranks = cut_lineage(
-        nodes.join(out_deg, "node", "left")
-        .select("node", F.col("k").isNull().alias("dangling"))
-        .repartition(n_parts, "node")
-    )
-    stats = ranks.agg(F.count(F.lit(1)), F.sum(F.col("dangling").cast("long"))).first()
-    n = stats[0]
+    x = cut_lineage(nodes.repartition(n_parts, "node"))
+    n = x.count()
     if n == 0:
         return spark.createDataFrame([], "page_id bigint, rank double")
-    tol = rel_tol * (1.0 - damping) ** 2 / (damping * n)
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
-    dangling_mass = (stats[1] or 0) / n
-    previous = None
-    for i in range(max_iter):
-        joined = graph.join(ranks.withColumnRenamed("node", "src"), "src")
+    base = (1.0 - damping) / n
+    tol = rel_tol * (1.0 - damping) ** 2 / (damping * (n + 1))
+    x = x.withColumn("x", F.lit(base))
+    for i in range(1, max_iter + 1):
         is_carry = F.col("w").isNull()
-        new = joined.groupBy(F.col("dst").alias("node")).agg(
-            F.max(F.when(is_carry, F.col("dangling"))).alias("dangling"),
-            F.max(F.when(is_carry, F.col("rank"))).alias("old"),
-            F.sum(F.when(~is_carry, F.col("rank") * F.col("w"))).alias("inflow"),
-        ).select(
-            "node",
-            "dangling",
-            "old",
-            (
-                F.lit((1.0 - damping) / n)
-                + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))
-            ).alias("rank"),
+        new = (
+            graph.join(x.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(
+                F.max(F.when(is_carry, F.col("x"))).alias("old"),
+                F.sum(F.when(~is_carry, F.col("x") * F.col("w"))).alias("inflow"),
+            )
+            .select(
+                "node", "old", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
+            )
         )
-        new = cut_lineage(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        change, dangling_mass = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))),
-            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))),
-        ).first()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        ranks = new.select("node", "dangling", "rank")
-        if change <= tol:
-            break
-    return ranks.select(F.col("node").alias("page_id"), "rank")
+        if i % checkpoint_every == 0 or i == max_iter:
+            new = cut_lineage(new)
+            change = new.agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
+            x = new.select("node", "x")
+            if change <= tol:
+                break
+        else:
+            x = new.select("node", "x")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select(F.col("node").alias("page_id"), (F.col("x") / F.lit(total)).alias("rank"))
