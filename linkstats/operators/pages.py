@@ -11,7 +11,7 @@ PAGE_COLUMNS = ["page_id", "rev_id", "ns", "title", "rev_ts", "contributor", "te
 
 
 def latest_revision(revisions: DataFrame, key: str = "page_id") -> DataFrame:
-    """Keep, per ``key``, the row with the largest ``rev_id``.
+    """Keep, per ``key``, the row with the largest ``rev_id`` (all input columns kept, in order).
 
     Written as a grouped ``max`` over a struct that leads with ``rev_id``, so
     every map task first reduces its rows to one per page (partial
@@ -20,16 +20,26 @@ def latest_revision(revisions: DataFrame, key: str = "page_id") -> DataFrame:
     equal ``rev_id`` are identical copies, so ties need no rule. The choice
     ignores ``rev_ts``; a late import with a larger ``rev_id`` wins.
     """
-    value_cols = [c for c in PAGE_COLUMNS if c != key]
-    best = F.max(F.struct(*value_cols)).alias("best")
+    value_cols = [c for c in revisions.columns if c != key]
+    ordered = ["rev_id", *[c for c in value_cols if c != "rev_id"]]
+    best = F.max(F.struct(*ordered)).alias("best")
     return revisions.groupBy(key).agg(best).select(
         key, *[F.col(f"best.{c}").alias(c) for c in value_cols]
-    ).select(*PAGE_COLUMNS)
+    )
+
 
+def current_pages(revisions: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current page table of a revision history (null and empty texts stay).
 
-def current_pages(revisions: DataFrame) -> DataFrame:
-    """The current page table of a revision history (null and empty texts stay)."""
-    return latest_revision(revisions.select(*PAGE_COLUMNS))
+    ``columns`` names the page columns to carry besides ``page_id`` and
+    ``rev_id`` (default: all of ``PAGE_COLUMNS``). Naming only what a query
+    needs lets the Parquet scan skip the rest, which the per-page maximum
+    would otherwise have to read and shuffle.
+    """
+    keep = PAGE_COLUMNS if columns is None else [
+        c for c in PAGE_COLUMNS if c in ("page_id", "rev_id") or c in columns
+    ]
+    return latest_revision(revisions.select(*keep))
 
 
 def merge_revisions(current: DataFrame, batch: DataFrame) -> DataFrame:

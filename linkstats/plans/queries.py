@@ -16,8 +16,13 @@ from linkstats.sources import page_records, sinks, tables
 from linkstats.sources.dump import dump_records
 
 
-def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.current_pages(tables.revisions(spark, data_dir))
+# Page columns the link, mention and scoring queries read.
+TEXT_COLUMNS = ["title", "text"]
+
+
+def current_pages(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current pages with ``page_id``, ``rev_id`` and ``columns`` (default: title and text)."""
+    return pages.current_pages(tables.revisions(spark, data_dir), columns or TEXT_COLUMNS)
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +128,7 @@ def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def namespace_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.namespace_page_counts(
-        current_pages(spark, data_dir), tables.site_namespaces(spark, data_dir)
+        current_pages(spark, data_dir, ["ns", "text"]), tables.site_namespaces(spark, data_dir)
     )
 
 

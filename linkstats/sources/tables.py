@@ -37,10 +37,13 @@ def spread(df: DataFrame) -> DataFrame:
     scans as many splits, as a large one does, is left as it is. Filters and
     column pruning still reach the scan below the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if scanned < cores else df
 
 
 def revisions(spark: SparkSession, data_dir: str) -> DataFrame:
