@@ -27,7 +27,7 @@ CASES = [
     ("category_members", S.CATEGORY_MEMBERS_SQL),
     ("anchor_target_counts", S.ANCHOR_TARGET_COUNTS_SQL),
     ("namespace_page_counts", S.NAMESPACE_PAGE_COUNTS_SQL),
-    ("current_pages", S.CURRENT_PAGES_SQL),
+    ("current_pages_snapshot", S.CURRENT_PAGES_SQL),
 ]
 
 
