@@ -41,15 +41,30 @@ def stripped_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 1)
 
 
+def joined_words(text: Column) -> Column:
+    """The stripped words of ``text`` (empty ones kept) joined by single spaces.
+
+    Same result as joining :func:`stripped_words`, but built from four
+    replacements without look-around, which scan each text a few times
+    instead of testing the word pattern at every position: white-space
+    runs become one space, the end spaces go, then punctuation is removed
+    after each word start and before each word end.
+    """
+    spaced = F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")
+    trimmed = F.regexp_replace(spaced, "^ | $", "")
+    no_lead = F.regexp_replace(trimmed, f"(^| )[{ASCII_PUNCT}]+", "$1")
+    return F.regexp_replace(no_lead, f"[{ASCII_PUNCT}]+( |$)", "$1")
+
+
 def tokens(text: Column, lower: bool = False) -> Column:
     """The candidate generator's words: stripped, non-empty, case kept unless ``lower``.
 
     Null text gives null; text without words gives an empty array.
     """
-    words = F.array_remove(stripped_words(text), "")
+    joined = joined_words(text)
     if lower:
-        words = F.transform(words, F.lower)
-    return words
+        joined = F.lower(joined)
+    return F.array_remove(F.split(joined, " "), "")
 
 
 def normalized_text(text: Column) -> Column:
@@ -58,7 +73,7 @@ def normalized_text(text: Column) -> Column:
     Words left empty by the stripping stay, so a punctuation-only word leaves
     two spaces in a row. Phrases are searched in this text.
     """
-    return F.lower(F.array_join(stripped_words(text), " "))
+    return F.lower(joined_words(text))
 
 
 def ngrams(words: Column, n_min: int = 1, n_max: int = MAX_NGRAM) -> Column:

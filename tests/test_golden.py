@@ -150,3 +150,18 @@ def test_distinct_option_and_counts(pages):
     assert edges.filter(F.col("target") == "France").count() == 2
     counts = {r.target: (r.n_links, r.n_pages) for r in links.inlink_counts(links.link_edges(pages)).collect()}
     assert counts["France"] == (3, 2)
+
+
+def test_fast_word_join_equals_word_pattern(spark):
+    from linkstats.functions.text import joined_words, stripped_words
+
+    texts = [
+        " a  b ", "", "   ", "-", " - x -y- ", "(a) .b. !", "«a» 'b'", "x　y\u001fz\tw\r\n",
+        "ΣΟΦΟΣ. İzmel straße", "[[A|b]] c,d ,e", "$x$ +y+", None,
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = df.select(
+        joined_words(F.col("text")).alias("fast"),
+        F.array_join(stripped_words(F.col("text")), " ").alias("pattern"),
+    ).collect()
+    assert all(r.fast == r.pattern for r in rows)
