@@ -208,3 +208,22 @@ def test_inlink_lists_property(spark):
     edges = links.link_edges(df)
     lists = links.inlinks(edges)
     assert lists.select(F.sum(F.size("page_ids"))).first()[0] == edges.count()
+
+
+def test_dump_job_resumes_without_redoing_outputs(spark, tmp_path):
+    from conftest import data_dir
+
+    from linkstats.sources import tables
+
+    folder = data_dir("sf0.001")
+    out = str(tmp_path / "run")
+    lines = tables.dump_lines(spark, folder)
+    phrases = tables.phrase_list(spark, folder)
+    first = sorted((r.target, tuple(r.page_ids)) for r in jobs.dump_link_statistics(lines, phrases, out).collect())
+    marker = os.path.join(out, "inlinks", "_SUCCESS")
+    stamp = os.path.getmtime(marker)
+    again = sorted((r.target, tuple(r.page_ids)) for r in jobs.dump_link_statistics(lines, phrases, out).collect())
+    assert again == first and first
+    assert os.path.getmtime(marker) == stamp
+    for part in ("records", "pages", "rejected", "inlinks_text", "keyphraseness/scores", "keyphraseness/histogram_text"):
+        assert os.path.exists(os.path.join(out, part, "_SUCCESS"))
