@@ -1,7 +1,7 @@
 """Column expressions for splitting, cleaning and joining words.
 
 Everything here is a built-in Spark expression, evaluated in the JVM.
-The word rules follow the candidate generator of the toolkit: words are
+The word rules are those of the candidate generator: words are
 maximal runs of characters that are not white space, and each word loses
 ASCII punctuation at both of its ends.
 """

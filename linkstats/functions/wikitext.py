@@ -1,8 +1,8 @@
 """Column expressions for wiki markup: redirects, links, targets and anchors.
 
-The rules reproduce the link job of the toolkit exactly, including its
-quirks (documented on each function), because downstream statistics are
-compared with its outputs. Patterns use Java syntax; ``(?d)`` makes ``.``
+The rules are fixed, quirks included (documented on each function), so
+that statistics stay comparable with link files already produced in this
+format. Patterns use Java syntax; ``(?d)`` makes ``.``
 stop at ``\\n`` only, as Python's ``re`` does.
 """
 

@@ -1,4 +1,4 @@
-"""Batch jobs that write their results: the toolkit's command-line workflows.
+"""Batch jobs that write their results: the end-to-end workflows of the library.
 
 Each job takes DataFrames and an output folder on shared storage, writes
 every result with Spark's committed file output (a stopped job leaves no

@@ -1,4 +1,4 @@
-"""Text sinks: the line formats the toolkit's jobs write, and a committed writer.
+"""Text sinks: the line formats the jobs write, and a committed writer.
 
 Lines are built with built-in string functions and written with the text
 source, which neither quotes nor trims. Numbers use ``format_number``,
