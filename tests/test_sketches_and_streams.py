@@ -66,3 +66,15 @@ def test_streamed_inlinks_and_scores_equal_batch(spark, tmp_path):
     streamed = {r.mention: (r.n_linked, r.n_occurs) for r in stream_jobs.current_keyphraseness(spark, root).collect()}
     batch = {r.mention: (r.n_linked, r.n_occurs) for r in keyphrases.keyphraseness(current, dictionary).collect()}
     assert streamed == batch and batch
+
+
+def test_substring_strategies_agree_on_tables(spark):
+    folder = data_dir("odd")
+    norm = queries.normalized_pages(spark, folder).cache()
+    dictionary = queries.phrase_dictionary(spark, folder).cache()
+
+    def rows(strategy):
+        return sorted(tuple(r) for r in keyphrases.mention_matches(norm, dictionary, strategy=strategy).collect())
+
+    broadcast = rows("broadcast")
+    assert broadcast and broadcast == rows("qgram")
