@@ -82,7 +82,7 @@ def _rows(windows: list[Window], closed: bool, first: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [
             pa.array(range(first, first + len(windows)), pa.int64()),
-            pa.array([closed] * len(windows)),
+            pa.array([closed] * len(windows), pa.bool_()),
             pa.array([w.used for w in windows], pa.int64()),
             pa.array([[dict(zip(keys, p)) for p in w.pieces] for w in windows], pa.list_(_PIECE)),
             pa.array([np.concatenate(w.ids).astype("<u4").tobytes() for w in windows], pa.binary()),
