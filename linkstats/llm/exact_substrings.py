@@ -129,7 +129,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lead = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
             repeats = x["doc"] > x["doc"][lead]
             yield _found({c: v[repeats] for c, v in x.items()}, np.full(repeats.sum(), -1))
-            x = {c: v[new] for c, v in x.items()}
+            x = {c: v[~repeats] for c, v in x.items()}  # all places in the first document, as each must be judged
             start = np.flatnonzero(np.append(True, x["seed"][1:] != x["seed"][:-1]))
             apart = np.minimum.reduceat(x["doc"], start) < np.maximum.reduceat(x["doc"], start)
             chosen = np.repeat(apart, np.diff(np.append(start, len(x["doc"]))))

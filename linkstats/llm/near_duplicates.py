@@ -1,15 +1,15 @@
 """Near-duplicate documents by HyperMinHash sketches, confirmed on the full shingle sets.
 
 1. Each distinct set of word shingles gets a sketch: one hash per shingle, whose top bits choose one
-   of 256 registers; a register keeps the leading-zero count of its smallest hash and ten bits after
+   of 512 registers; a register keeps the leading-zero count of its smallest hash and ten bits after
    it.
 2. Groups of four registers are band keys. Two sets of similarity 0.8 share none of the 32 bands
    about once in 20 million pairs. In each band every set is paired with one leading set only.
 3. Pairs whose estimated similarity (corrected for registers that agree by chance) could reach the
    threshold are compared on their full sets, and those that pass are joined to components.
 4. Where a band still holds several components, each set outside the component of the band's leading
-   set meets every set of another component, in blocks of bounded size. So no link is lost to step 2,
-   and members of one component, however large, are never paired with each other.
+   set meets every set of another component, in blocks of bounded size that report only the links it
+   takes to join components. So no link is lost to step 2, and no pairs within a group are listed.
 
 Documents with equal sets take part as one set, so copies cost nothing beyond their sketch.
 """
@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 from linkstats.llm.tables import components, fixed_binary, grouped, stored
 from linkstats.llm.words import gram_hashes, mix, split_words, text_blocks
 
-REGISTERS = 256
+BITS = 9
+REGISTERS = 1 << BITS
 BAND = 4
 BANDS = 32
 MANTISSA = 10
-BLOCK = 256
-_EDGES = np.arange(1, REGISTERS, dtype=np.uint64) << np.uint64(56)
+BLOCK = 512
+_EDGES = np.arange(1, REGISTERS, dtype=np.uint64) << np.uint64(64 - BITS)
 
 
 def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
@@ -44,7 +45,7 @@ def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
 def registers(shingles: np.ndarray) -> np.ndarray:
     """Per register, leading-zero count and mantissa of its smallest hash, plus one; 0 where it has none."""
     at = np.concatenate([[0], np.searchsorted(shingles, _EDGES), [len(shingles)]])
-    rest = (shingles[np.minimum(at[:-1], len(shingles) - 1)] << np.uint64(8)) | np.uint64(0xFF)
+    rest = (shingles[np.minimum(at[:-1], len(shingles) - 1)] << np.uint64(BITS)) | np.uint64(REGISTERS - 1)
     fraction, exponent = np.frexp(rest.astype(np.float64))
     value = ((64 - exponent) << MANTISSA) + (fraction * (2 << MANTISSA)).astype(np.int64) % (1 << MANTISSA) + 1
     return np.where(at[1:] > at[:-1], value, 0).astype(np.uint16)
@@ -58,15 +59,16 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
     source = np.minimum.accumulate(ahead[:, ::-1], 1)[:, ::-1][:, :REGISTERS]
     filled = (np.take_along_axis(sketches, source % REGISTERS, 1).astype(np.uint64) << np.uint64(16)) + (source - place).astype(np.uint64)
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(sketches), 1))
-    for k in range(0, REGISTERS, REGISTERS // BAND):  # far apart, so that one borrowed value doesn't fill a band
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + filled[:, k : k + BANDS])
+    for k in range(BAND):  # registers far apart, so that one borrowed value doesn't fill a band
+        chosen = filled[:, k * REGISTERS // BAND :: REGISTERS // BAND // BANDS][:, :BANDS]
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + chosen)
     return keys.view(np.int64)
 
 
 def chance_matches(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Expected number of registers that agree although their smallest hashes differ, for sets of n and m shingles.
 
-    With n / 256 hashes to a register, its smallest one (scaled to 0..1) has the density
+    With n / 512 hashes to a register, its smallest one (scaled to 0..1) has the density
     r * exp(-r * x); within one leading-zero count, two independent ones fall into the same of the
     1,024 mantissa steps with the chance integrated here.
     """
@@ -84,9 +86,13 @@ def similarity(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> tu
 
 
 def _possible(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray, threshold: float) -> np.ndarray:
-    """Pairs that may reach the threshold: five standard errors below it still count, and sizes must allow it."""
+    """Pairs that may reach the threshold: 4.5 standard errors below it still count, and sizes must allow it.
+
+    The registers are a sample of the union without repeats, and of a short text nearly all of it.
+    """
     estimate, used = similarity(a, b, n, m)
-    slack = 5 * np.sqrt(threshold * (1 - threshold) / np.maximum(used, 1))
+    left_out = np.maximum(0, 1 - used * (1 + threshold) / np.maximum(n + m, 1))
+    slack = 4.5 * np.sqrt(threshold * (1 - threshold) * (left_out + 0.02) / np.maximum(used, 1))
     return (estimate >= threshold - slack) & (np.minimum(n, m) >= threshold * np.maximum(n, m))
 
 
@@ -122,21 +128,34 @@ def _likely(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
             yield batch.select(["a", "b"]).filter(pa.array(_possible(a, b, n, m, threshold)))
 
 
-def _across(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Likely pairs between the outside sets and the targets of each block."""
+def _across(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between the outside sets and the targets of each block, no more than it takes to join their components.
+
+    The block's shingles form one sorted list with their owners, from which a set's overlap with all
+    others is counted at once.
+    """
     for block in grouped(batches, "block"):
-        node, label, size, outside = (block.column(c).to_numpy() for c in ("node", "component", "n_shingles", "outside"))
-        sketch = fixed_binary(block.column("sketch"), np.uint16, REGISTERS)
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        target = np.flatnonzero(~outside)
+        node, root, outside = (block.column(c).to_numpy().copy() for c in ("node", "component", "outside"))
+        sets = [np.frombuffer(x, np.uint32) for x in block.column("short").to_pylist()]
+        size = np.array([len(x) for x in sets])
+        values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], owner[order]
+        found = []
         for i in np.flatnonzero(outside):
-            other = target[label[target] != label[i]]
-            fits = _possible(sketch[other], sketch[i][None], size[other], size[i : i + 1], threshold)
-            other = other[fits]
-            found.append((np.full(len(other), node[i]), node[other]))
+            if (root == root[i]).all():
+                continue
+            low, high = np.searchsorted(values, sets[i], "left"), np.searchsorted(values, sets[i], "right")
+            ends = np.cumsum(high - low)
+            shared = np.bincount(owner[np.arange(ends[-1]) + np.repeat(high - ends, high - low)], minlength=len(sets))
+            linked = (100 * shared >= percent * (size + size[i] - shared)) & (root != root[i])
+            while linked.any():
+                other = int(np.argmax(linked))
+                found.append((min(node[i], node[other]), max(node[i], node[other])))
+                root[root == root[other]] = root[i]
+                linked &= root != root[i]
         if found:
-            a, b = (np.concatenate(x) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -144,7 +163,9 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]
         words = split_words(block)
         sets = [shingle_set(words.hashes[a:b], n).tobytes() for a, b in zip(words.first, words.first[1:])]
         right = [xxhash.xxh3_128_digest(x) == y for x, y in zip(sets, block.rows.column("digest").to_pylist())]
-        yield pa.RecordBatch.from_arrays([block.rows.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"]).filter(pa.array(right))
+        short = [np.sort(np.frombuffer(x, np.uint64).astype(np.uint32)).tobytes() for x in sets]
+        columns = [block.rows.column("node"), pa.array(sets, pa.binary()), pa.array(short, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "shingles", "short"]).filter(pa.array(right))
 
 
 def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -174,13 +195,13 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = pairs.join(many, "a").withColumn("run", F.pmod(F.xxhash64("b"), F.col("runs")))
     leads = pairs.select("a", "run").distinct().withColumn("leads", F.lit(True)).withColumn("b", F.col("a"))
     rows = leads.select("a", "run", "leads", "b").union(pairs.select("a", "run", F.lit(False), "b"))
-    rows = rows.join(sets.withColumnRenamed("node", "b"), "b")
+    rows = rows.join(sets.select(F.col("node").alias("b"), "shingles"), "b")
     rows = rows.repartition("a", "run").sortWithinPartitions("a", "run", F.desc("leads"))
     return rows.select("a", "b", "leads", "shingles").mapInArrow(partial(_linked, percent=percent), "a long, b long")
 
 
-def _apart(members: DataFrame, labels: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Likely pairs of sets that share a band but no component yet."""
+def _apart(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join sets which share a band but no component yet, found on 32 bits of each shingle."""
     lead = labels.select(F.col("node").alias("least"), F.col("component").alias("leading"))
     members = members.join(labels, "node").join(lead, "least").withColumn("outside", F.expr("component <> leading"))
     blocks = members.groupBy("band").agg(F.count("*").alias("n"), F.count_if("outside").alias("m")).where("m > 0")
@@ -188,10 +209,10 @@ def _apart(members: DataFrame, labels: DataFrame, sets: DataFrame, threshold: fl
     rows = rows.withColumn("own", F.xxhash64("node"))
     target = rows.selectExpr("node", "component", "false as outside", "band", "pmod(own, cols) as col", "explode(sequence(0, rows - 1)) as row")
     query = rows.where("outside").selectExpr("node", "component", "outside", "band", "explode(sequence(0, cols - 1)) as col", "pmod(own, rows) as row")
-    placed = target.unionByName(query).join(sets.select("node", "n_shingles", "sketch"), "node")
-    placed = placed.select("node", "component", "outside", "n_shingles", "sketch", F.xxhash64("band", "col", "row").alias("block"))
+    placed = target.unionByName(query).join(sets.select("node", "short"), "node")
+    placed = placed.select("node", "component", "outside", "short", F.xxhash64("band", "col", "row").alias("block"))
     placed = placed.repartition("block").sortWithinPartitions("block")
-    return placed.mapInArrow(partial(_across, threshold=threshold), "a long, b long").distinct()
+    return placed.mapInArrow(partial(_across, percent=percent), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -224,14 +245,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     wanted = distinct.join(members.select("node").distinct(), "node", "left_semi").select("node", "digest", F.col("least_id").alias("doc_id"))
     shingles = texts.join(wanted, texts.doc_id.eqNullSafe(wanted.doc_id))
-    shingles = shingles.select("node", "digest", "text").mapInArrow(partial(_sets, n=n), "node long, shingles binary")
+    shingles = shingles.select("node", "digest", "text").mapInArrow(partial(_sets, n=n), "node long, shingles binary, short binary")
     shingles = stored(shingles.dropDuplicates(["node"]), "shingles")
     linked = stored(_confirm(likely, shingles, percent), "links")
 
     first = components(linked)
     nodes = members.select("node").distinct()
     labels = stored(nodes.join(first, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "labels")
-    more = stored(_confirm(_apart(members, labels, distinct, percent / 100), shingles, percent), "links")
+    more = stored(_confirm(_apart(members, labels, shingles, percent), shingles, percent), "links")
     final = components(more.union(first.select("component", "node")))
 
     named = distinct.join(final, "node", "left").select("digest", "least_id", F.coalesce("component", "node").alias("component"))
