@@ -88,10 +88,10 @@ def link_target(body: Column, title: Column) -> Column:
 def pipe_trick_label(target_part: Column) -> Column:
     """Display text the wiki derives for ``[[target|]]``.
 
-    Cut at the first '(' and then at the first ',' (each cut right-trimmed);
+    Cut at the first '(' and then at the first ',' (right-trimmed first and after each cut);
     if a ':' remains, keep the text between the first and second ':', left-trimmed.
     """
-    label = target_part
+    label = rstrip_space(target_part)
     for delim in ("(", ","):
         label = F.when(
             label.contains(delim), rstrip_space(F.split_part(label, F.lit(delim), F.lit(1)))

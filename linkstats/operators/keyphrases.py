@@ -56,7 +56,7 @@ def normalized_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:
 
 def _grams(text: Column, q: int) -> Column:
     """Distinct substrings of ``q`` code points, one per start position."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{q}}}))"), 1))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{q}}}))."), 1))
 
 
 def matches_by_broadcast(norm_pages: DataFrame, dictionary: DataFrame, key: str = "page_id") -> DataFrame:
@@ -109,7 +109,7 @@ def matches_by_qgrams(
     short = dict_rows.filter(F.col("len") < q).select("mention", "multiplicity")
     short_pieces = F.array_distinct(
         F.flatten(
-            F.array(*[F.regexp_extract_all(F.col("norm_text"), F.lit(f"(?s)(?=(.{{{n}}}))"), 1)
+            F.array(*[F.regexp_extract_all(F.col("norm_text"), F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
                       for n in range(1, q)])
         )
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 START, END = "<page>", "</page>"
 # Trailing characters removed from each line when flattening: space, tab, CR, FF, VT.
-LINE_END_SPACE = r"[ \t\r\f\x{0B}]+$"
+LINE_END_SPACE = r"[ \t\r\f\x{0B}]+\z"
 LINES_PER_RANGE = 1 << 16
 
 
