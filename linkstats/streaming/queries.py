@@ -28,7 +28,10 @@ def _run(query) -> None:
 
 def _pages_stream(spark: SparkSession, data_dir: str, **kwargs) -> str:
     root = scratch_path(spark, "stream_pages")
-    revisions = jobs.read_stream(spark, tables.table_path(data_dir, "page_revisions"), jobs.REVISION_SCHEMA)
+    path = tables.table_path(data_dir, "page_revisions")
+    # With the table's own types, times stored without a zone become wall-clock times as in batch reads.
+    revisions = jobs.read_stream(spark, path, spark.read.parquet(path).schema)
+    revisions = revisions.withColumn("rev_ts", F.col("rev_ts").cast("timestamp"))
     _run(jobs.maintain_pages(revisions, root, os.path.join(root, "_checkpoint"), **kwargs))
     return root
 
