@@ -2,40 +2,32 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_inlink_counts(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per target, the estimated number of distinct linking pages (HyperLogLog++).
+def approx_inlink_counts(edges: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per target, the estimated number of distinct linking pages (HyperLogLog).
 
-    Each task keeps a fixed-size sketch per target instead of the set of ids,
-    so a hub target costs the same memory as any other. With ``rsd=0.01``
-    the relative standard error is 1%; small counts are exact in the sketch's
-    sparse form.
+    A sketch starts as a short list of hashes and never outgrows ``2 ** log_size`` registers, so rare
+    targets cost little and a hub no more than a fixed size. With 14 the relative standard error is
+    below 1%.
     """
-    return edges.groupBy("target").agg(
-        F.greatest(F.approx_count_distinct("page_id", rsd), F.lit(1)).cast("bigint").alias("n_pages_est")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("page_id", log_size))
+    return edges.groupBy("target").agg(F.greatest(estimate, F.lit(1)).cast("bigint").alias("n_pages_est"))
 
 
-def heavy_targets(edges: DataFrame, share: float = 0.01, margin: float = 0.009) -> DataFrame:
-    """Targets holding at least ``share`` of all links, with their link counts.
+def heavy_targets(edges: DataFrame, share: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """Targets holding at least ``share`` of all links, with their estimated link counts.
 
-    Candidates come from Spark's one-pass frequent-items sketch (Karp,
-    Shenker and Papadimitriou), whose memory is bounded by 1 / ``margin``
-    counters per task and which keeps every target above ``margin``. The
-    candidate list is therefore at most 1 / ``margin`` long, so broadcasting
-    it is bounded; the candidates' links are then counted exactly.
+    One pass: every task keeps a frequent-items sketch of at most ``tracked`` counters, merged beside
+    the total. A count is overestimated by at most about 5 / ``tracked`` of all links, so no target
+    above ``share`` is missed.
     """
-    total = edges.count()
-    if total == 0:
-        return edges.sparkSession.createDataFrame([], "target string, n_links_est bigint")
-    frequent = edges.select("target").stat.freqItems(["target"], margin)
-    candidates = frequent.select(F.explode("target_freqItems").alias("target"))
-    counted = (
-        edges.join(F.broadcast(candidates), "target", "left_semi")
-        .groupBy("target")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_links_est"))
+    k = math.ceil(2 / share)  # no more than about 1 / share targets can qualify
+    found = edges.agg(F.expr(f"approx_top_k(target, {k}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select(F.explode("top").alias("t"), "total").filter(F.col("t.count") >= F.col("total") * share).select(
+        F.col("t.item").alias("target"), F.col("t.count").cast("bigint").alias("n_links_est")
     )
-    return counted.filter(F.col("n_links_est") >= F.lit(share * total))

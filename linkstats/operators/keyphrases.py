@@ -5,25 +5,24 @@ it and ``n_linked`` those of them that also use it exactly as the anchor of
 a link; both are weighted by how many dictionary rows give the phrase.
 The score is ``n_linked / n_occurs`` (Mihalcea and Csomai, CIKM 2007).
 
-Occurrence is by substring, which no equi-join expresses. Two exact
-strategies are offered (see :func:`mention_matches`): a broadcast
-nested-loop join for dictionaries of checked small size, and a q-gram
-equi-join that verifies candidates with ``contains`` for larger ones.
+Occurrence is by substring, which no equi-join expresses directly. Each phrase
+is therefore filed under one of its short pieces, pages are joined to phrases on
+the pieces they hold, and what is left is checked in full (:func:`mention_matches`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstats.functions.text import is_blank, normalized_text
+from linkstats.functions.wikitext import keeps_link, link_anchor, link_bodies
 from linkstats.operators.links import linking_pages, page_anchors
 from linkstats.operators.mentions import row_ngrams
-from linkstats.session import cut_lineage
+from linkstats.session import stored
 
-# Largest dictionary (rows, characters) matched by broadcasting it to every task.
-BROADCAST_MAX_PHRASES = 2_000
-BROADCAST_MAX_CHARS = 1 << 20
+# Length in characters of the pieces that phrases are filed under.
+PIECE = 4
 
 
 def phrase_dictionary(phrases: DataFrame, column: str = "phrase") -> DataFrame:
@@ -51,111 +50,81 @@ def normalized_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- substring matching
+def anchored_pages(pages: DataFrame, key: str = "page_id", fold_case: bool = False) -> DataFrame:
+    """:func:`normalized_pages` with each page's distinct anchor texts in the array ``anchors``."""
+    kept = F.filter(link_bodies(F.col("text")), lambda body: keeps_link(body))
+    shown = F.transform(kept, lambda body: link_anchor(body, F.col("title")))
+    if fold_case:
+        shown = F.transform(shown, lambda anchor: F.lower(anchor))
+    return linking_pages(pages, title_filter=None).select(
+        key, normalized_text(F.col("text")).alias("norm_text"), F.array_distinct(shown).alias("anchors")
+    )
 
 
-def _grams(text: Column, q: int) -> Column:
-    """Distinct substrings of ``q`` code points, one per start position."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{q}}}))."), 1))
+# ---------------------------------------------------------------- substring matching
 
 
-def matches_by_broadcast(norm_pages: DataFrame, dictionary: DataFrame, key: str = "page_id") -> DataFrame:
-    """Substring join with the whole dictionary broadcast (a nested loop per page).
+def _pieces(text: Column, shortest: int) -> Column:
+    """Distinct pieces of ``text``, one from each position: ``PIECE`` characters, fewer (down to ``shortest``) at its end."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{shortest},{PIECE}}})).")))
 
-    Only for dictionaries whose size the caller has checked: every task
-    holds the dictionary and tests every phrase against each of its pages.
-    """
-    return norm_pages.join(
-        F.broadcast(dictionary.select("mention", "multiplicity")),
-        F.col("norm_text").contains(F.col("mention")),
-    ).select(key, "mention", "multiplicity")
 
+def phrase_pieces(dictionary: DataFrame) -> DataFrame:
+    """The dictionary with the ``piece`` each phrase is filed under.
 
-def matches_by_qgrams(
-    norm_pages: DataFrame, dictionary: DataFrame, key: str = "page_id", q: int = 4
-) -> DataFrame:
-    """Exact substring join through an equi-join on q-grams, for any dictionary size.
-
-    A phrase of at least ``q`` code points can occur in a page only if each of
-    its q-grams does. Each phrase is keyed by its q-gram that the fewest
-    pages contain; pages are joined to phrases on that key, and candidates
-    are confirmed with ``contains``. Phrases shorter than ``q`` are matched
-    directly against the page's distinct substrings of their length. Every
-    step is a shuffle join or aggregation; nothing is broadcast unless
-    adaptive execution measures it small.
+    That is the piece which the fewest phrases share, as a rare one brings fewer pages to check; a
+    phrase shorter than a piece is filed under itself.
     """
-    dict_rows = dictionary.select("mention", "multiplicity", F.length("mention").alias("len"))
-    long_phrases = dict_rows.filter(F.col("len") >= q)
-    phrase_grams = long_phrases.select(
-        "mention", F.explode(_grams(F.col("mention"), q)).alias("gram")
-    )
-    page_grams = norm_pages.select(key, F.explode(_grams(F.col("norm_text"), q)).alias("gram"))
-    useful = page_grams.join(phrase_grams.select("gram").distinct(), "gram", "left_semi")
-    doc_freq = useful.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    keys = (
-        phrase_grams.join(doc_freq, "gram")
-        .groupBy("mention")
-        .agg(F.min(F.struct("df", "gram")).alias("best"))
-        .select("mention", F.col("best.gram").alias("gram"))
-    )
-    candidates = useful.join(keys, "gram").select(key, "mention")
-    long_matches = (
-        candidates.join(norm_pages, key)
-        .filter(F.col("norm_text").contains(F.col("mention")))
-        .join(long_phrases.select("mention", "multiplicity"), "mention")
-        .select(key, "mention", "multiplicity")
+    phrases = dictionary.select("mention", "multiplicity")
+    own = F.when(F.length("mention") < PIECE, F.array("mention")).otherwise(_pieces(F.col("mention"), PIECE))
+    pieces = phrases.select("mention", "multiplicity", F.explode(own).alias("piece"))
+    shared = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        pieces.join(shared, "piece")
+        .groupBy("mention", "multiplicity")
+        .agg(F.min(F.struct("n", F.xxhash64("piece"), "piece")).alias("rarest"))
+        .select("mention", "multiplicity", "rarest.piece")
     )
 
-    short = dict_rows.filter(F.col("len") < q).select("mention", "multiplicity")
-    short_pieces = F.array_distinct(
-        F.flatten(
-            F.array(*[F.regexp_extract_all(F.col("norm_text"), F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
-                      for n in range(1, q)])
-        )
-    )
-    short_matches = (
-        norm_pages.select(key, F.explode(short_pieces).alias("mention"))
-        .join(short, "mention")
-        .select(key, "mention", "multiplicity")
+
+def _occurrences(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Rows of ``texts`` (numbered by ``row``) with each phrase that their ``norm_text`` contains."""
+    filed = stored(phrase_pieces(dictionary), "phrase_pieces")
+    starts = F.transform(
+        _pieces(F.col("norm_text"), 1), lambda p: F.array(p, *[F.left(p, F.lit(n)) for n in range(1, PIECE)])
     )
-    return long_matches.unionByName(short_matches)
+    held = texts.select("row", F.explode(F.array_distinct(F.flatten(starts))).alias("piece"))
+    candidates = held.join(filed, "piece").select("row", "mention", "multiplicity")
+    return candidates.join(texts, "row").filter(F.col("norm_text").contains(F.col("mention")))
 
 
-def dictionary_size(dictionary: DataFrame) -> tuple[int, int]:
-    """Rows and total characters of a dictionary, computed by one small aggregation."""
-    row = dictionary.agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.length("mention")), F.lit(0)).alias("chars")
-    ).first()
-    return int(row["n"]), int(row["chars"])
+def _numbered(texts: DataFrame) -> DataFrame:
+    return stored(texts.withColumn("row", F.monotonically_increasing_id()), "page_texts")
 
 
-def fits_broadcast(dictionary: DataFrame) -> bool:
-    """True when the dictionary is within the broadcast bounds (one small aggregation)."""
-    rows, chars = dictionary_size(dictionary)
-    return rows <= BROADCAST_MAX_PHRASES and chars <= BROADCAST_MAX_CHARS
+def mention_matches(norm_pages: DataFrame, dictionary: DataFrame, key: str = "page_id") -> DataFrame:
+    """Every page and dictionary phrase where the phrase is a substring of the page text.
 
+    An equi-join on short pieces of text, confirmed with ``contains``: exact for any dictionary. The
+    page texts are computed once and stored, since both steps read them; the planner picks the type of
+    each join from the stored sizes. Repeated pages each give their own rows.
+    """
+    return _occurrences(_numbered(norm_pages), dictionary).select(key, "mention", "multiplicity")
 
-def mention_matches(
-    norm_pages: DataFrame,
-    dictionary: DataFrame,
-    key: str = "page_id",
-    strategy: str = "auto",
-    q: int = 4,
+
+def linked_mention_matches(
+    pages: DataFrame, dictionary: DataFrame, key: str = "page_id", fold_case: bool = False
 ) -> DataFrame:
-    """Every page and dictionary phrase where the phrase is a substring of the page text.
+    """:func:`mention_matches` with ``is_linked``: 1 when the page has an anchor equal to the phrase, else 0.
 
-    ``strategy`` is ``"broadcast"``, ``"qgram"`` or ``"auto"``; ``auto`` measures
-    the dictionary and broadcasts it only below ``BROADCAST_MAX_PHRASES`` rows
-    and ``BROADCAST_MAX_CHARS`` characters, and uses q-grams beyond that.
-    Both give the same rows.
+    Anchors are compared code point for code point, or lower-cased when ``fold_case``.
     """
-    if strategy == "auto":
-        strategy = "broadcast" if fits_broadcast(dictionary) else "qgram"
-    if strategy == "broadcast":
-        return matches_by_broadcast(norm_pages, dictionary, key)
-    if strategy == "qgram":
-        return matches_by_qgrams(norm_pages, dictionary, key, q)
-    raise ValueError(f"unknown strategy {strategy!r}")
+    return _linked_occurrences(_numbered(anchored_pages(pages, key, fold_case)), dictionary, key)
+
+
+def _linked_occurrences(texts: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
+    linked = F.array_contains("anchors", F.col("mention")).cast("int")
+    return _occurrences(texts, dictionary).select(key, "mention", "multiplicity", linked.alias("is_linked"))
 
 
 def whole_word_matches(pages: DataFrame, dictionary: DataFrame, key: str = "page_id") -> DataFrame:
@@ -224,31 +193,24 @@ def keyphraseness(
     key: str = "page_id",
     fold_case: bool = False,
     whole_words: bool = False,
-    strategy: str = "auto",
 ) -> DataFrame:
     """Score dictionary phrases over pages: ``mention, n_linked, n_occurs, keyphraseness``.
 
     A positive score needs the phrase to be some page's anchor, so the
     dictionary is first reduced to anchor phrases with a semi-join; the
     expensive substring join then only sees phrases that can score. This
-    changes no score. With ``strategy="auto"`` the substring join broadcasts
-    the pruned dictionary when its size is proven small, else uses q-grams.
+    changes no score. ``pages`` is read once.
     """
-    anchors = page_anchors(pages, key=key)
-    pruned = dictionary.join(distinct_anchor_phrases(anchors, fold_case), "mention", "left_semi")
     if whole_words:
-        matches = whole_word_matches(pages, pruned, key)
+        pages = stored(linking_pages(pages, title_filter=None).select(key, "title", "text"), "pages")
+        anchors = page_anchors(pages, key=key)
+        pruned = dictionary.join(distinct_anchor_phrases(anchors, fold_case), "mention", "left_semi")
+        flagged = flag_linked(whole_word_matches(pages, pruned, key), anchors, key, fold_case)
     else:
-        if strategy == "auto":
-            # The whole dictionary bounds the pruned one and is cheap to measure;
-            # only when it is too big is the pruned one stored and measured.
-            if fits_broadcast(dictionary):
-                strategy = "broadcast"
-            else:
-                pruned = cut_lineage(pruned)
-                strategy = "broadcast" if fits_broadcast(pruned) else "qgram"
-        matches = mention_matches(normalized_pages(pages, key), pruned, key, strategy)
-    return scores(mention_counts(flag_linked(matches, anchors, key, fold_case)))
+        texts = _numbered(anchored_pages(pages, key, fold_case))
+        anchors = texts.select(F.explode("anchors").alias("mention")).distinct()
+        flagged = _linked_occurrences(texts, dictionary.join(anchors, "mention", "left_semi"), key)
+    return scores(mention_counts(flagged))
 
 
 def keyphraseness_page_counts(pages: DataFrame, dictionary: DataFrame, key: str = "page_id") -> DataFrame:
@@ -272,8 +234,6 @@ def keyphraseness_histogram(scored: DataFrame, step: float = 0.0001) -> DataFram
 
 def top_keyphrases(scored: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` best phrases by score, then occurrences, then code point order."""
-    from pyspark.sql import Window
-
     order = [F.col("keyphraseness").desc(), F.col("n_occurs").desc(), F.col("mention").asc()]
     top = scored.orderBy(*order).limit(k)
     return top.select(

@@ -186,11 +186,9 @@ def mention_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_mention_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_pages(spark, data_dir)
-    matches = keyphrases.mention_matches(
-        keyphrases.normalized_pages(cur), phrase_dictionary(spark, data_dir)
+    return keyphrases.linked_mention_matches(
+        current_pages(spark, data_dir), phrase_dictionary(spark, data_dir)
     )
-    return keyphrases.flag_linked(matches, links.page_anchors(cur))
 
 
 def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:

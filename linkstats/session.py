@@ -18,12 +18,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    ``spark.checkpoint.dir`` when the cluster names one; otherwise a folder
-    inside the session's warehouse, which is where Spark keeps managed
-    tables and so is shared storage as well.
+    ``spark.checkpoint.dir``; only a local session may leave it unset and gets a folder inside its
+    warehouse, since on a cluster that could lie on one machine's disk.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_linkstats_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
@@ -45,6 +46,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder all executors share and read it back.
+
+    What follows can read the table any number of times without computing it again, a lost executor
+    costs one task, and the planner knows the table's true size when it chooses joins.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists).
 

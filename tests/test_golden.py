@@ -54,10 +54,9 @@ def test_keyphraseness_scores_and_bins(pages, dictionary):
     assert bins == {3333: 1, 6666: 1, 5000: 1, 10000: 1}
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "qgram"])
-def test_substring_strategies_agree(pages, dictionary, strategy):
+def test_substring_matches(pages, dictionary):
     norm = keyphrases.normalized_pages(pages)
-    got = sorted(tuple(r) for r in keyphrases.mention_matches(norm, dictionary, strategy=strategy).collect())
+    got = sorted(tuple(r) for r in keyphrases.mention_matches(norm, dictionary).collect())
     texts = {r.page_id: r.norm_text for r in norm.collect()}
     words = {r.mention: r.multiplicity for r in dictionary.collect()}
     brute = sorted((p, m, k) for p, t in texts.items() for m, k in words.items() if m in t)

@@ -68,13 +68,15 @@ def test_streamed_inlinks_and_scores_equal_batch(spark, tmp_path):
     assert streamed == batch and batch
 
 
-def test_substring_strategies_agree_on_tables(spark):
+@pytest.mark.parametrize("source", ["phrases", "candidates"])
+def test_substring_matches_equal_brute_force(spark, source):
     folder = data_dir("odd")
-    norm = queries.normalized_pages(spark, folder).cache()
-    dictionary = queries.phrase_dictionary(spark, folder).cache()
-
-    def rows(strategy):
-        return sorted(tuple(r) for r in keyphrases.mention_matches(norm, dictionary, strategy=strategy).collect())
-
-    broadcast = rows("broadcast")
-    assert broadcast and broadcast == rows("qgram")
+    dictionary = queries.phrase_dictionary(spark, folder)
+    if source == "candidates":  # thousands of phrases, short enough for brute force to end soon
+        mined = queries.mention_candidates(spark, folder).filter(F.length("mention") < 9)
+        dictionary = keyphrases.candidate_dictionary(mined)
+    norm = queries.normalized_pages(spark, folder)
+    phrases = [(r.mention, r.multiplicity) for r in dictionary.collect()]
+    assert source == "phrases" or len(phrases) > 2_000
+    want = sorted((p.page_id, m, n) for p in norm.collect() for m, n in phrases if m in p.norm_text)
+    assert want and want == sorted(tuple(r) for r in keyphrases.mention_matches(norm, dictionary).collect())

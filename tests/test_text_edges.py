@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from linkstats.functions.wikitext import pipe_trick_label
-from linkstats.operators.keyphrases import matches_by_broadcast, matches_by_qgrams
+from linkstats.operators.keyphrases import mention_matches
 from linkstats.sources.dump import LINE_END_SPACE
 
 
-def test_both_substring_methods_agree_beside_an_emoji(spark):
+def test_substrings_beside_an_emoji(spark):
     pages = spark.createDataFrame([(1, "an \U0001f600x here"), (2, "is it ?x")], "page_id long, norm_text string")
     phrases = spark.createDataFrame([("?", 1), ("?x", 1), ("\U0001f600x", 1), ("x here", 1)], "mention string, multiplicity long")
-    found = [sorted(map(tuple, method(pages, phrases).collect())) for method in (matches_by_broadcast, matches_by_qgrams)]
-    assert found[0] == found[1] == [(1, "x here", 1), (1, "\U0001f600x", 1), (2, "?", 1), (2, "?x", 1)]
+    found = sorted(map(tuple, mention_matches(pages, phrases).collect()))
+    assert found == [(1, "x here", 1), (1, "\U0001f600x", 1), (2, "?", 1), (2, "?x", 1)]
 
 
 def test_only_spaces_at_the_very_end_of_a_line_are_trimmed(spark):
