@@ -4,21 +4,21 @@ Each job takes DataFrames and an output folder on shared storage, writes
 every result with Spark's committed file output (a stopped job leaves no
 partial result: readers only trust folders with a ``_SUCCESS`` marker),
 and returns the stored result as a DataFrame. Re-running a job overwrites
-its outputs; :func:`dump_link_statistics` also skips outputs a previous run
-finished.
+its outputs, unless ``resume`` asks to keep those that a stopped run finished.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.operators import keyphrases, links, mentions, pages
 from linkstats.session import is_complete
 from linkstats.sources import page_records, sinks
 from linkstats.sources.dump import dump_records
+from linkstats.sources.text_files import read_lines, read_page_lines, read_texts
 
 RECORD_KEY = ["file_name", "start_line", "ordinal"]
 
@@ -44,14 +44,14 @@ def current_pages_snapshot(revisions: DataFrame, out: str) -> DataFrame:
     return _stored(pages.current_pages(revisions), out)
 
 
-def merge_into_pages(current: DataFrame, batch: DataFrame, out: str, resume: bool = True) -> DataFrame:
+def merge_into_pages(current: DataFrame, batch: DataFrame, out: str, resume: bool = False) -> DataFrame:
     """Upsert a batch of revisions into a stored page table, writing the merged table to ``out``.
 
     Per page the row with the largest ``rev_id`` wins, so late and repeated
     revisions change nothing and re-applying a batch is harmless. The merged
     table goes to a new folder (a table is never overwritten while it is
-    being read); a committed ``out`` is kept as is when ``resume``, so a
-    rerun after a stop neither loses nor doubles rows.
+    being read). With ``resume`` a committed ``out`` is kept as is: only for
+    rerunning a stopped job on the same input.
     """
     return _stored(pages.merge_revisions(current, batch), out, resume)
 
@@ -67,21 +67,12 @@ def parse_page_records(records: DataFrame, out: str, key: list[str] | None = Non
     """Parse records into ``out/pages`` and quarantine the rest in ``out/rejected``."""
     key = key or ["rec_id"]
     parsed = _stored(page_records.parse_records(records), _out(out, "parsed"))
-    _stored(parsed.filter("reason IS NOT NULL").transform(_quarantine(key)), _out(out, "rejected"))
+    _stored(page_records.quarantine(parsed, key), _out(out, "rejected"))
     return _stored(
         parsed.filter("reason IS NULL").select(*key, "page_id", "title", "text"), _out(out, "pages")
     )
 
 
-def _quarantine(key: list[str]):
-    def build(parsed: DataFrame) -> DataFrame:
-        raw_title = F.regexp_extract(F.col("_xml"), r"(?s)<title>(.*?)</title>", 1)
-        has_title = F.col("_xml").rlike(r"(?s)<title>.*?</title>")
-        return parsed.select(*key, F.when(has_title, raw_title).alias("title"), "reason")
-
-    return build
-
-
 def inlink_lists(records: DataFrame, out: str) -> DataFrame:
     """The link job: in-link lists of parsed page records, written as ``target TAB ids``."""
     accepted = page_records.parse_pages(records, key=[c for c in records.columns if c != "xml"])
@@ -127,12 +118,13 @@ def keyphraseness_over_records(
     return scored
 
 
-def dump_link_statistics(lines: DataFrame, phrases: DataFrame, out: str, resume: bool = True) -> DataFrame:
+def dump_link_statistics(lines: DataFrame, phrases: DataFrame, out: str, resume: bool = False) -> DataFrame:
     """From raw dump lines to every link statistic in one restartable run.
 
     Writes records, page table, quarantine, in-link lists, scores and the
-    score histogram under ``out``; with ``resume`` a rerun skips every
-    output whose write committed before. Returns the in-link lists.
+    score histogram under ``out``. With ``resume``, meant for rerunning a
+    stopped job on the same input, every output whose write committed before
+    is kept. Returns the in-link lists.
     """
     records = _stored(dump_records(lines), _out(out, "records"), resume)
     parsed = _stored(page_records.parse_records(records), _out(out, "parsed"), resume)
@@ -141,8 +133,24 @@ def dump_link_statistics(lines: DataFrame, phrases: DataFrame, out: str, resume:
         _out(out, "pages"),
         resume,
     )
-    _stored(parsed.filter("reason IS NOT NULL").transform(_quarantine(RECORD_KEY)), _out(out, "rejected"), resume)
+    _stored(page_records.quarantine(parsed, RECORD_KEY), _out(out, "rejected"), resume)
     result = _stored(links.inlinks(links.link_edges(accepted)), _out(out, "inlinks"), resume)
     _lines(sinks.inlink_lines(result), _out(out, "inlinks_text"), resume)
     keyphraseness_over_records(records, phrases, _out(out, "keyphraseness"), RECORD_KEY, resume)
     return result
+
+
+def score_dump_files(spark: SparkSession, dumps: str, texts: str, out: str) -> DataFrame:
+    """From XML dump files and plain-text files to keyphraseness scores.
+
+    Cuts the dumps under ``dumps`` into a page-per-line export, parses that into the page table and a
+    quarantine, writes the in-link lists, mines the phrase dictionary from the files under ``texts``
+    and scores it over the pages. Everything is written under ``out``; returns the scores.
+    """
+    flatten_dump(read_lines(spark, dumps), out)
+    records = read_page_lines(spark, _out(out, "records_text"))
+    key = ["file_name", "line_no"]
+    parse_page_records(records, out, key)
+    inlink_lists(records, out)
+    phrases = mention_candidates(read_texts(spark, texts), out).withColumnRenamed("mention", "phrase")
+    return keyphraseness_over_records(records, phrases, _out(out, "keyphraseness"), key)

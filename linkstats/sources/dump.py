@@ -16,9 +16,11 @@ The plan never puts a whole file into one task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkstats.sources.text_files import read_lines
+
 START, END = "<page>", "</page>"
 # Trailing characters removed from each line when flattening: space, tab, CR, FF, VT.
 LINE_END_SPACE = r"[ \t\r\f\x{0B}]+\z"
@@ -144,19 +146,6 @@ def dump_records(
     )
 
 
-def read_dump_records(spark, path: str, joiner: str | None = "") -> DataFrame:
-    """Read raw dump files straight from storage as ``file_name, xml`` records.
-
-    The text source splits on ``<page>`` instead of line breaks, so every
-    row holds one page element and the files are read in parallel, with
-    pages that straddle input splits kept whole. ``joiner`` replaces each
-    line break together with the spaces, tabs, CR, FF and VT before it
-    (``None`` keeps the text as written).
-    """
-    raw = spark.read.text(path, lineSep=START).select(
-        F.input_file_name().alias("file_name"), "value"
-    )
-    xml = F.concat(F.lit(START), F.substring_index("value", END, 1), F.lit(END))
-    if joiner is not None:
-        xml = F.regexp_replace(xml, r"[ \t\r\f\x{0B}]*\n", joiner)
-    return raw.filter(F.col("value").contains(END)).select("file_name", xml.alias("xml"))
+def read_dump_records(spark: SparkSession, path: str, joiner: str = "", trim: bool = True) -> DataFrame:
+    """:func:`dump_records` of the raw XML dump files under ``path``."""
+    return dump_records(read_lines(spark, path), joiner, trim)

@@ -10,45 +10,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAGE_SCHEMA = (
-    "title STRING, id STRING, revision ARRAY<STRUCT<id: STRING, text: STRING>>, "
-    "_corrupt_record STRING"
+# The record is parsed inside an outer element, so that what follows its end tag is read as well.
+# Arrays, because of repeated elements the first one counts.
+RECORD_SCHEMA = (
+    "page ARRAY<STRUCT<title: ARRAY<STRING>, id: ARRAY<STRING>, "
+    "revision: ARRAY<STRUCT<id: ARRAY<STRING>, text: ARRAY<STRING>>>>>, _corrupt_record STRING"
 )
 # Keep text exactly as written (no trimming) and ignore attributes like xml:space.
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "mode": "PERMISSIVE"}
+# What may stand around the root element: white space, comments and processing instructions.
+AROUND = r"(?:\s++|<!--(?:(?!-->).)*+-->|<\?(?:(?!\?>).)*+\?>)*+"
+DECLARATION = r"^\s*<\?xml\s[^>]*\?>"
 
 REASONS = ("malformed_xml", "missing_title", "missing_text", "bad_id")
 
 
-def _parsed(xml: Column) -> Column:
-    return F.from_xml(xml, PAGE_SCHEMA, XML_OPTIONS)
+def _is_page_element(xml: Column) -> Column:
+    """True when ``xml`` starts with a ``<page>`` tag and ends with its end tag, but for comments and the like."""
+    return xml.rlike(rf"(?s)^{AROUND}<page[\s/>]") & xml.rlike(rf"(?s)(?:</page\s*>|^{AROUND}<page[^<>]*/>){AROUND}\z")
 
 
 def _page_id(raw_id: Column) -> Column:
     """A base-10 integer id, or null."""
-    return F.when(raw_id.rlike(r"^[+-]?[0-9]+$"), F.expr("try_cast(raw_id AS BIGINT)"))
+    return F.when(raw_id.rlike(r"^[+-]?[0-9]+$"), raw_id.try_cast("bigint"))
 
 
 def parse_records(records: DataFrame, xml: str = "xml") -> DataFrame:
     """Every record with its parsed fields and ``reason`` (null when the record is good).
 
-    Returns the input columns (except ``xml``) plus ``page_id``, ``title``,
-    ``text`` and ``reason``. The id is the page's own ``<id>``, or, when the
-    page has none, its first revision's; text is the first revision's.
+    Returns the input columns plus ``page_id``, ``title``, ``text`` and ``reason``, with ``xml`` renamed
+    to ``_xml``. The id is the page's own ``<id>``, or, when the page has none, its first revision's;
+    text is the first revision's. A record that isn't exactly one ``<page>`` element is malformed.
     """
     keep = [c for c in records.columns if c != xml]
-    p = records.select(*keep, F.col(xml).alias("_xml"), _parsed(F.col(xml)).alias("p"))
-    first = F.get(F.col("p.revision"), 0)
+    wrapped = F.concat(F.lit("<record>"), F.regexp_replace(F.col(xml), DECLARATION, ""), F.lit("</record>"))
+    p = records.select(*keep, F.col(xml).alias("_xml"), F.from_xml(wrapped, RECORD_SCHEMA, XML_OPTIONS).alias("p"))
+    page = F.get("p.page", F.lit(0))
+    revision = F.get(page["revision"], F.lit(0))
+    whole = F.col("p._corrupt_record").isNull() & (F.size("p.page") == 1) & _is_page_element(F.col("_xml"))
     fields = p.select(
         *keep,
         "_xml",
-        F.col("p._corrupt_record").alias("corrupt"),
-        F.col("p.title").alias("title"),
-        F.coalesce(F.col("p.id"), first.getField("id")).alias("raw_id"),
-        first.getField("text").alias("text"),
+        F.coalesce(whole, F.lit(False)).alias("whole"),
+        F.get(page["title"], F.lit(0)).alias("title"),
+        F.coalesce(F.get(page["id"], F.lit(0)), F.get(revision["id"], F.lit(0))).alias("raw_id"),
+        F.get(revision["text"], F.lit(0)).alias("text"),
     )
     reason = (
-        F.when(F.col("corrupt").isNotNull(), F.lit("malformed_xml"))
+        F.when(~F.col("whole"), F.lit("malformed_xml"))
         .when(F.col("title").isNull(), F.lit("missing_title"))
         .when(F.col("text").isNull(), F.lit("missing_text"))
         .when(_page_id(F.col("raw_id")).isNull(), F.lit("bad_id"))
@@ -63,6 +72,13 @@ def parse_records(records: DataFrame, xml: str = "xml") -> DataFrame:
     )
 
 
+def quarantine(parsed: DataFrame, key: list[str]) -> DataFrame:
+    """The rejected rows of :func:`parse_records` as ``key..., title, reason``; ``title`` is the raw text between the tags."""
+    raw_title = F.regexp_extract(F.col("_xml"), r"(?s)<title>(.*?)</title>", 1)
+    has_title = F.col("_xml").rlike(r"(?s)<title>.*?</title>")
+    return parsed.filter(F.col("reason").isNotNull()).select(*key, F.when(has_title, raw_title).alias("title"), "reason")
+
+
 def parse_pages(records: DataFrame, key: list[str] | None = None, xml: str = "xml") -> DataFrame:
     """Accepted records as ``key..., page_id, title, text`` (repeated records each give a row)."""
     key = key or ["rec_id"]
@@ -74,18 +90,8 @@ def parse_pages(records: DataFrame, key: list[str] | None = None, xml: str = "xm
 
 
 def rejected_pages(records: DataFrame, key: list[str] | None = None, xml: str = "xml") -> DataFrame:
-    """Rejected records as ``key..., title, reason``; ``title`` is the raw text between the tags."""
-    key = key or ["rec_id"]
-    raw_title = F.regexp_extract(F.col("_xml"), r"(?s)<title>(.*?)</title>", 1)
-    return (
-        parse_records(records, xml)
-        .filter(F.col("reason").isNotNull())
-        .select(
-            *key,
-            F.when(F.col("_xml").rlike(r"(?s)<title>.*?</title>"), raw_title).alias("title"),
-            "reason",
-        )
-    )
+    """Rejected records as ``key..., title, reason``."""
+    return quarantine(parse_records(records, xml), key or ["rec_id"])
 
 
 def scoring_pages(records: DataFrame, key: list[str] | None = None, xml: str = "xml") -> DataFrame:

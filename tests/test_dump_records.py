@@ -9,6 +9,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir
 from linkstats.sources.dump import dump_records, read_dump_records
+from linkstats.sources.text_files import read_lines
 
 LINE_END_SPACE = re.compile(r"[ \t\r\f\x0b]+$")
 
@@ -85,7 +86,7 @@ def test_edge_layouts(spark):
 def test_raw_files_keep_pages_across_splits(spark, tmp_path):
     pages = [f"  <page>\n    <title>P{i}</title>  \n    <text>x y</text>\n  </page>" for i in range(300)]
     path = tmp_path / "dump.xml"
-    path.write_text("<mediawiki>\n" + "\n".join(pages) + "\n  <page>\n    <title>cut</title>\n")
+    path.write_text("<mediawiki>\n</page>\n" + "\n".join(pages) + "\n  <page>\n    <title>cut</title>\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
         rows = read_dump_records(spark, str(path)).collect()
@@ -94,3 +95,16 @@ def test_raw_files_keep_pages_across_splits(spark, tmp_path):
     assert sorted(r.xml for r in rows) == sorted(
         f"<page>    <title>P{i}</title>    <text>x y</text>  </page>" for i in range(300)
     )
+
+
+def test_numbered_lines_of_split_files(spark, tmp_path):
+    texts = {f"{name}.txt": [f"{name} {i}\r" for i in range(n)] for name, n in [("a", 900), ("b", 1), ("c", 400)]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("".join(x + "\n" for x in lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in rows)
+    assert got == [(name, i + 1, x) for name, lines in texts.items() for i, x in enumerate(lines)]

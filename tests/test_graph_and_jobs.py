@@ -222,7 +222,7 @@ def test_dump_job_resumes_without_redoing_outputs(spark, tmp_path):
     first = sorted((r.target, tuple(r.page_ids)) for r in jobs.dump_link_statistics(lines, phrases, out).collect())
     marker = os.path.join(out, "inlinks", "_SUCCESS")
     stamp = os.path.getmtime(marker)
-    again = sorted((r.target, tuple(r.page_ids)) for r in jobs.dump_link_statistics(lines, phrases, out).collect())
+    again = sorted((r.target, tuple(r.page_ids)) for r in jobs.dump_link_statistics(lines, phrases, out, resume=True).collect())
     assert again == first and first
     assert os.path.getmtime(marker) == stamp
     for part in ("records", "pages", "rejected", "inlinks_text", "keyphraseness/scores", "keyphraseness/histogram_text"):
