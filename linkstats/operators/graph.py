@@ -8,11 +8,14 @@ lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+import math
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkstats.functions.wikitext import is_redirect
-from linkstats.session import cut_lineage
+from linkstats.session import cut_lineage, scratch_path
 
 
 def orphan_pages(pages: DataFrame, edges: DataFrame) -> DataFrame:
@@ -221,14 +224,21 @@ def resolve_redirect_targets(edges: DataFrame, redirect_rows: DataFrame, chains:
 # ---------------------------------------------------------------- PageRank
 
 
+def pagerank_rounds(n_pages: int, damping: float, rel_tol: float) -> int:
+    """Rounds after which every rank is within ``rel_tol`` (relative) of the fixed point.
+
+    Each round multiplies the total error, at first below 1, by the damping factor, and no rank is
+    smaller than ``(1 - damping) / n_pages``.
+    """
+    return math.ceil(math.log(n_pages / ((1 - damping) * rel_tol)) / -math.log(damping))
+
+
 def link_pagerank(
     pages: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
     rel_tol: float = 1e-7,
-    max_iter: int = 10000,
     checkpoint_every: int = 10,
-    partitions: int | None = None,
 ) -> DataFrame:
     """PageRank over the page-to-page graph with uniform teleport and dangling mass.
 
@@ -237,57 +247,50 @@ def link_pagerank(
     both spread uniformly, r is the L1-normalised solution x of
     x(Y) = (1 - d)/N + d * sum over X->Y of x(X)/k(X), with pages without
     out-links simply sending nothing (Langville and Meyer, 2006). Rounds of
-    that iteration need no global sum, so they are chained lazily and
-    evaluated ``checkpoint_every`` at a time in one job that also cuts the
-    lineage with a reliable checkpoint; then one small aggregate checks
-    convergence. Iteration stops once every rank is provably within
-    ``rel_tol`` (relative) of the fixed point: the L1 error is at most
-    d/(1-d) times the last round's L1 change and every x is at least (1-d)/N.
-
-    The edge table, plus one "carry" row per page that keeps pages without
-    in-links, is hash-partitioned by source once and stored; ranks are
-    grouped by the same key, so each round is a co-partitioned join and one
-    shuffle of per-target sums (combined map-side).
+    that iteration need no global sum, and :func:`pagerank_rounds` gives their
+    number beforehand, so they are chained lazily and evaluated
+    ``checkpoint_every`` at a time in one job that also cuts the lineage.
+
+    The edges are stored once, bucketed by source, with a weightless edge from each
+    page to itself that keeps pages without in-links. Ranks come out of each
+    round partitioned like the buckets, so a round shuffles only the
+    per-target sums (combined map-side), never the edges.
     """
     spark = pages.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = pages.select(F.col("page_id").alias("node")).distinct()
     pairs = page_links_to_pages(edges, pages)
-    out_deg = pairs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("k"))
-    carry = nodes.select(
-        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("double").alias("w")
-    )
-    links = pairs.join(out_deg.withColumnRenamed("node", "src"), "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("k")).alias("w")
+    out_deg = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
+    links = pairs.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("k")).alias("w"))
+    kept = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"))
+    table = f"linkstats_edges_{uuid.uuid4().hex}"
+    (
+        links.unionByName(kept)
+        .repartition(buckets, "src")
+        .write.bucketBy(buckets, "src")
+        .sortBy("src")
+        .option("path", scratch_path(spark, "edges"))
+        .saveAsTable(table)
     )
-    graph = cut_lineage(links.unionByName(carry).repartition(n_parts, "src"))
-    x = cut_lineage(nodes.repartition(n_parts, "node"))
-    n = x.count()
-    if n == 0:
-        return spark.createDataFrame([], "page_id bigint, rank double")
-    base = (1.0 - damping) / n
-    tol = rel_tol * (1.0 - damping) ** 2 / (damping * (n + 1))
-    x = x.withColumn("x", F.lit(base))
-    for i in range(1, max_iter + 1):
-        is_carry = F.col("w").isNull()
-        new = (
-            graph.join(x.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(
-                F.max(F.when(is_carry, F.col("x"))).alias("old"),
-                F.sum(F.when(~is_carry, F.col("x") * F.col("w"))).alias("inflow"),
+    try:
+        graph = spark.table(table)
+        x = cut_lineage(nodes)
+        n = x.count()
+        if n == 0:
+            return spark.createDataFrame([], "page_id bigint, rank double")
+        base = (1.0 - damping) / n
+        x = x.withColumn("x", F.lit(base))
+        rounds = pagerank_rounds(n, damping, rel_tol)
+        for i in range(1, rounds + 1):
+            inflow = F.sum(F.col("x") * F.col("w"))
+            x = (
+                graph.join(x.withColumnRenamed("node", "src"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.lit(base) + F.lit(damping) * inflow).alias("x"))
             )
-            .select(
-                "node", "old", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
-            )
-        )
-        if i % checkpoint_every == 0 or i == max_iter:
-            new = cut_lineage(new)
-            change = new.agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
-            x = new.select("node", "x")
-            if change <= tol:
-                break
-        else:
-            x = new.select("node", "x")
+            if i % checkpoint_every == 0 or i == rounds:
+                x = cut_lineage(x)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("page_id"), (F.col("x") / F.lit(total)).alias("rank"))

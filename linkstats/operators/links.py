@@ -170,7 +170,8 @@ def anchor_target_counts(pages: DataFrame) -> DataFrame:
 
     Counted over the kept links of non-redirect pages, each page and distinct
     body once. The share divides by the anchor's total over its (already
-    aggregated) targets.
+    aggregated) targets, summed per anchor with partial sums, so a very common anchor needs no task
+    of its own.
     """
     links = (
         page_links(linking_pages(pages, title_filter=None))
@@ -181,10 +182,10 @@ def anchor_target_counts(pages: DataFrame) -> DataFrame:
         )
     )
     counts = links.groupBy("anchor", "target").agg(F.count(F.lit(1)).alias("n_links"))
-    total = F.sum("n_links").over(Window.partitionBy("anchor"))
-    return counts.select(
+    totals = counts.groupBy("anchor").agg(F.sum("n_links").alias("total"))
+    return counts.join(totals, "anchor").select(
         "anchor",
         "target",
         F.col("n_links").cast("bigint").alias("n_links"),
-        (F.col("n_links").cast("double") / total.cast("double")).alias("share"),
+        (F.col("n_links").cast("double") / F.col("total").cast("double")).alias("share"),
     )

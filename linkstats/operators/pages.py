@@ -53,10 +53,6 @@ def merge_revisions(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_revision(current.select(*PAGE_COLUMNS).unionByName(batch.select(*PAGE_COLUMNS)))
 
 
-def with_redirect_flag(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("is_redirect", is_redirect(F.col("text")))
-
-
 def namespace_page_counts(pages: DataFrame, namespaces: DataFrame) -> DataFrame:
     """Current pages and redirects per namespace; every listed namespace gets a row.
 
