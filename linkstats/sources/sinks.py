@@ -47,9 +47,3 @@ def record_lines(records: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write one text line per row as UTF-8 files; replaces earlier output atomically per job."""
     lines.select("line").write.mode("overwrite").text(path)
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (replacing earlier output) and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
