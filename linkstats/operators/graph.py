@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkstats.functions.wikitext import is_redirect
-from linkstats.session import cut_lineage, scratch_path
+from linkstats.session import cut_lineage, scratch_path, stored
 
 
 def orphan_pages(pages: DataFrame, edges: DataFrame) -> DataFrame:
@@ -77,6 +77,28 @@ def reciprocal_links(edges: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def entity_relatedness(edges: DataFrame, pages: DataFrame, block: int = 1000) -> DataFrame:
+    """How closely two pages are related, judged by the pages that link to both.
+
+    One row per pair that shares more linking pages than chance would give: ``page_a < page_b``,
+    ``n_shared`` and ``relatedness`` (Milne and Witten, 2008), which is 1 when the same pages link to both.
+    The links of a page with very many are paired in blocks of about ``block``, spread over tasks.
+    """
+    n_pages = pages.count()
+    linked = stored(page_links_to_pages(edges, pages), "page_links")
+    inlinks = linked.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
+    blocks = linked.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks")).join(linked, "src")
+    one = blocks.select("src", F.pmod(F.xxhash64("dst"), "blocks").alias("block"), F.col("dst").alias("page_a"))
+    other = blocks.select("src", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"), F.col("dst").alias("page_b"))
+    pairs = one.join(other, ["src", "block"]).where("page_a < page_b").groupBy("page_a", "page_b").agg(F.count(F.lit(1)).alias("n_shared"))
+    pairs = pairs.join(inlinks.select(F.col("dst").alias("page_a"), F.col("n").alias("n_a")), "page_a")
+    pairs = pairs.join(inlinks.select(F.col("dst").alias("page_b"), F.col("n").alias("n_b")), "page_b")
+    distance = F.log(F.greatest("n_a", "n_b") / F.col("n_shared")) / F.log(F.lit(n_pages) / F.least("n_a", "n_b"))
+    return pairs.where(F.col("n_shared") * n_pages > F.col("n_a") * F.col("n_b")).select(
+        "page_a", "page_b", "n_shared", (1 - distance).alias("relatedness")
+    )
+
+
 # ---------------------------------------------------------------- redirect chains
 
 

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.operators import keyphrases, links, mentions, pages
+from linkstats.operators import disambiguation, keyphrases, links, mentions, pages
 from linkstats.session import is_complete
 from linkstats.sources import page_records, sinks
 from linkstats.sources.dump import dump_records
@@ -56,6 +56,11 @@ def merge_into_pages(current: DataFrame, batch: DataFrame, out: str, resume: boo
     return _stored(pages.merge_revisions(current, batch), out, resume)
 
 
+def entity_aliases(current: DataFrame, out: str) -> DataFrame:
+    """Write the alias dictionary of the current pages to ``out`` (overwriting)."""
+    return _stored(disambiguation.entity_aliases(current), out)
+
+
 def flatten_dump(lines: DataFrame, out: str, joiner: str = "") -> DataFrame:
     """Cut dump lines into page records, store them keyed, and write one page per text line."""
     records = _stored(dump_records(lines, joiner=joiner), _out(out, "records"))

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.operators import approx, disambiguation, graph, keyphrases, links, mentions, pages
+from linkstats.operators import approx, disambiguation, graph, history, keyphrases, links, mentions, pages, text_links
 from linkstats.plans import jobs
-from linkstats.session import scratch_path
+from linkstats.session import scratch_path, stored
 from linkstats.sources import page_records, sinks, tables
 from linkstats.sources.dump import dump_records
 
@@ -136,9 +136,32 @@ def mention_senses(spark: SparkSession, data_dir: str) -> DataFrame:
     return disambiguation.sense_table(current_pages(spark, data_dir))
 
 
+def text_keyphrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = keyphraseness_from_candidates(spark, data_dir)
+    return text_links.text_keyphrases(tables.text_lines(spark, data_dir), scored)
+
+
 def entity_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
-    senses = disambiguation.sense_table(current_pages(spark, data_dir))
-    return disambiguation.disambiguate(tables.text_lines(spark, data_dir), senses)
+    """The phrases worth linking in each text, each with the page that its links most often mean."""
+    return disambiguation.link_phrases(text_keyphrases(spark, data_dir), mention_senses(spark, data_dir))
+
+
+def disambiguation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disambiguation.held_out_accuracy(stored(current_pages(spark, data_dir), "pages"))
+
+
+def entity_aliases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = stored(current_pages(spark, data_dir), "pages")
+    return jobs.entity_aliases(cur, scratch_path(spark, "entity_aliases"))
+
+
+def entity_relatedness(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = current_pages(spark, data_dir)
+    return graph.entity_relatedness(links.link_edges(cur), cur)
+
+
+def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.link_history(tables.revisions(spark, data_dir))
 
 
 # ---------------------------------------------------------------- mentions
