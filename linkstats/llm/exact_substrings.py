@@ -251,5 +251,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    joined = texts.join(spans.hint("shuffle_hash"), "doc_id", "left")
+    # Rows with an id are dealt just as in repeated_spans, so Spark shuffles the texts once for both.
+    known = texts.where("doc_id is not null").join(spans.hint("shuffle_hash"), "doc_id", "left")
+    joined = texts.where("doc_id is null").unionByName(known, allowMissingColumns=True)
     return joined.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
