@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 #: Rows of generated findings that the forest is trained on.
 TRAINING_ROWS = 6000
-_RUN = r"(?<![A-Za-z0-9+/_=.\-])[A-Za-z0-9+/_.\-]{16,}+={0,2}"
+_RUN = r"(?<![A-Za-z0-9+/_.\-])[A-Za-z0-9+/_.\-]{16,}+={0,2}"
 #: Words that make a string readable rather than random.
 KNOWN_WORDS = (
     "access account admin api app article asset auth backup build cache case change class client com config content count "
