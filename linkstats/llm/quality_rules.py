@@ -65,7 +65,8 @@ class Signals:
         return self._count(_LETTERS)
 
     @cached_property
-    def n_dup_lines(self) -> np.ndarray:
+    def _lines(self) -> tuple[np.ndarray, np.ndarray]:
+        """Lines with a word, and how many different ones."""
         data, bounds = self.block.data, self.block.bounds
         feeds = np.flatnonzero(data == 0x0A)
         start = np.concatenate([bounds[:-1], feeds + 1])
@@ -80,7 +81,17 @@ class Signals:
         keys = mix(span_hashes(byte_sums(data), start, end) + text.astype(np.uint64))
         _, first = np.unique(keys, return_index=True)
         n = len(bounds) - 1
-        return np.bincount(text, minlength=n) - np.bincount(text[first], minlength=n)
+        return np.bincount(text, minlength=n), np.bincount(text[first], minlength=n)
+
+    @cached_property
+    def n_lines(self) -> np.ndarray:
+        """Lines with a word."""
+        return self._lines[0]
+
+    @cached_property
+    def n_dup_lines(self) -> np.ndarray:
+        """Lines with a word that equal an earlier one."""
+        return self._lines[0] - self._lines[1]
 
     @cached_property
     def n_stutters(self) -> np.ndarray:
@@ -113,7 +124,7 @@ class Signals:
 RULES: dict[str, Callable[[Signals], np.ndarray]] = {
     "too_short": lambda s: s.n_words < 10,
     "repeated_passages": lambda s: 100 * s.n_repeat_words > 20 * s.n_words,
-    "repeated_lines": lambda s: 100 * s.n_dup_lines > 30 * (s.n_dup_lines + 10),
+    "repeated_lines": lambda s: 100 * s.n_dup_lines > 30 * s.n_lines,
     "symbols": lambda s: 10 * s.n_symbols > s.n_words,
     "capitals": lambda s: 100 * s.n_capitals > 60 * s.n_letters,
     "stutter": lambda s: 100 * s.n_stutters > 30 * s.n_words,
