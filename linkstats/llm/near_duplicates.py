@@ -3,7 +3,8 @@
 1. Each distinct set of word shingles gets a sketch: one hash per shingle, whose top bits choose one
    of 512 registers; a register keeps the leading-zero count of its smallest hash and ten bits after
    it.
-2. Groups of four registers are band keys. Two sets of similarity 0.8 share none of the 32 bands
+2. Groups of four registers are band keys; registers that a short text leaves empty are filled from
+   full ones, each in an order of its own. Two sets of similarity 0.8 share none of the 32 bands
    about once in 20 million pairs. In each band every set is paired with one leading set only.
 3. Pairs whose estimated similarity (corrected for registers that agree by chance) could reach the
    threshold are compared on their full sets, and those that pass are joined to components.
@@ -37,6 +38,16 @@ BLOCK = 512
 _EDGES = np.arange(1, REGISTERS, dtype=np.uint64) << np.uint64(64 - BITS)
 
 
+def _probes() -> np.ndarray:
+    """For each register that the bands read (a column), itself and then all registers in an order of its own."""
+    own = np.arange(0, REGISTERS, REGISTERS // (BAND * BANDS))
+    turns = mix(np.arange(1, REGISTERS * len(own) + 1, dtype=np.uint64)).reshape(REGISTERS, len(own))
+    return np.concatenate([own[None], np.argsort(turns, 0)])
+
+
+_PROBES = _probes()
+
+
 def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
     """Sorted distinct hashes of a text's n-word shingles; a shorter text is one shingle, an empty one none."""
     return np.unique(gram_hashes(words, min(n, max(1, len(words)))))
@@ -52,16 +63,24 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 
 
 def band_keys(sketches: np.ndarray) -> np.ndarray:
-    """The band keys of each sketch. An empty register borrows from the next full one, marked with the distance."""
-    place = np.arange(REGISTERS)
-    full = np.where(sketches > 0, place, 4 * REGISTERS)
-    ahead = np.concatenate([full, full + REGISTERS], 1)
-    source = np.minimum.accumulate(ahead[:, ::-1], 1)[:, ::-1][:, :REGISTERS]
-    filled = (np.take_along_axis(sketches, source % REGISTERS, 1).astype(np.uint64) << np.uint64(16)) + (source - place).astype(np.uint64)
+    """The band keys of each sketch.
+
+    An empty register takes the value of the first full one in an order of its own, marked with its
+    place. So each register of two short sets agrees with the chance of their similarity, whatever
+    the others do, as full registers do.
+    """
+    source = np.tile(_PROBES[0], (len(sketches), 1))
+    row, place = np.nonzero(sketches[:, _PROBES[0]] == 0)
+    for probe in _PROBES[1:]:
+        if not len(row):
+            break
+        source[row, place] = probe[place]
+        empty = sketches[row, probe[place]] == 0
+        row, place = row[empty], place[empty]
+    filled = (np.take_along_axis(sketches, source, 1).astype(np.uint64) << np.uint64(16)) + source.astype(np.uint64)
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(sketches), 1))
-    for k in range(BAND):  # registers far apart, so that one borrowed value doesn't fill a band
-        chosen = filled[:, k * REGISTERS // BAND :: REGISTERS // BAND // BANDS][:, :BANDS]
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + chosen)
+    for k in range(BAND):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + filled[:, k * BANDS : (k + 1) * BANDS])
     return keys.view(np.int64)
 
 
