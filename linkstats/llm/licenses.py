@@ -4,6 +4,8 @@ Every three neighbouring words of a document are joined by hash with the places
 have them. A copy of a template gives hits whose distance, document position minus template position,
 is the same: a diagonal. Hits are counted by diagonal; diagonals that follow each other closely, as a
 dropped or added word makes them, are merged; and a span counts when enough of the template stands in it.
+Notices of related licences differ in a single word. A template with such a word needs it in the span, a
+span with the word is no notice of a licence without it, and of overlapping spans the best one counts.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ RUN = 16_384
 #: Share of a notice's three-word runs that must stand in a span, and the words a merge may skip.
 LEAST_SHARE = 0.6
 SHIFT = 6
+#: Words that tell related licences apart.
+TELLING = {"lesser", "affero"}
+#: Spans that start further apart than this many words don't overlap.
+REACH = 256
 
 #: Phrases that name a licence; they count only when every word is there.
 PHRASES = [
@@ -38,12 +44,15 @@ NOTICES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("gpl", "licensed under the gnu general public license version"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("gpl", "under the terms of the gnu general public license as published by the free software foundation"),
     ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation"),
     ("agpl", "under the terms of the gnu affero general public license as published by the free software foundation"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial"),
+    ("lgpl", "licensed under the gnu lesser general public license version"),
+    ("agpl", "licensed under the gnu affero general public license version"),
 ]
 
 
@@ -68,13 +77,18 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([block.rows.column("row"), block.rows.column("doc_id"), pa.array(counts, pa.int64())], ["row", "doc_id", "n_words"])
 
 
-def _templates() -> list[tuple[int, str, bool, int, int, int]]:
-    """One row per three-word run: template, label, whether it is a phrase, runs in the template, place, hash."""
+def _templates() -> list[tuple[int, str, bool, bool, int, bool, int, int]]:
+    """One row per three-word run.
+
+    Template, label, whether it is a phrase, whether the template has a telling word, its number of runs;
+    whether the run has a telling word, its place, its hash.
+    """
     rows = []
     for number, (label, text) in enumerate([*PHRASES, *NOTICES]):
         (block,) = text_blocks([pa.RecordBatch.from_pydict({"text": [text]})])
         grams = gram_hashes(split_words(block, ALPHANUMERIC).hashes, GRAM).view(np.int64).tolist()
-        rows += [(number, label, number < len(PHRASES), len(grams), place, gram) for place, gram in enumerate(grams)]
+        told = [word in TELLING for word in text.split()]
+        rows += [(number, label, number < len(PHRASES), any(told), len(grams), any(told[place : place + GRAM]), place, gram) for place, gram in enumerate(grams)]
     return rows
 
 
@@ -86,20 +100,27 @@ def license_spans(docs: DataFrame) -> DataFrame:
     word after which the span ends.
     """
     spark = docs.sparkSession
-    schema = "template int, label string, phrase boolean, size int, place int, gram long"
+    schema = "template int, label string, phrase boolean, special boolean, size int, telling boolean, place int, gram long"
     templates = F.broadcast(spark.createDataFrame(_templates(), schema))  # the two lists above, a few hundred rows
     grams = docs.mapInArrow(_grams, "row long, start long, grams array<long>")
     hits = grams.select("row", "start", F.posexplode("grams").alias("at", "gram")).join(templates, "gram")
     hits = hits.withColumn("word", F.col("start") + F.col("at")).withColumn("diagonal", F.col("word") - F.col("place"))
-    votes = hits.groupBy("row", "template", "label", "phrase", "size", "diagonal").agg(F.count("*").alias("votes"), F.min("word").alias("low"), F.max("word").alias("high"))
+    votes = hits.groupBy("row", "template", "label", "phrase", "special", "size", "diagonal").agg(F.count("*").alias("votes"), F.count_if("telling").alias("told"), F.min("word").alias("low"), F.max("word").alias("high"))
     whole = votes.where("phrase and votes = size").selectExpr("row", "label", "phrase", "low as first_word", f"high + {GRAM - 1} as last_word", "1.0D as score")
 
     by_place = Window.partitionBy("row", "template").orderBy("low", "diagonal")
     near = (F.col("low") - F.lag("high").over(by_place) <= SHIFT + GRAM) & (F.abs(F.col("diagonal") - F.lag("diagonal").over(by_place)) <= SHIFT)
     merged = votes.where("not phrase").withColumn("new", F.when(near, 0).otherwise(1)).withColumn("span", F.sum("new").over(by_place))
-    merged = merged.groupBy("row", "template", "label", "phrase", "size", "span").agg(F.sum("votes").alias("votes"), F.min("low").alias("first_word"), (F.max("high") + GRAM - 1).alias("last_word"))
+    merged = merged.groupBy("row", "template", "label", "phrase", "special", "size", "span").agg(F.sum("votes").alias("votes"), (F.sum("told") > 0).alias("told"), F.min("low").alias("first_word"), (F.max("high") + GRAM - 1).alias("last_word"))
     merged = merged.withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("size")))
-    return whole.union(merged.where(F.col("score") >= LEAST_SHARE).select("row", "label", "phrase", "first_word", "last_word", "score"))
+    merged = merged.where(F.col("told") | (~F.col("special") & (F.col("score") >= LEAST_SHARE)))
+
+    around = Window.partitionBy("row").orderBy("first_word").rangeBetween(-REACH, REACH)
+    merged = merged.withColumn("others", F.collect_list(F.struct("label", "told", "score", "size", "template", "first_word", "last_word")).over(around))
+    better = """exists(others, o -> o.label <> label
+        and 2 * (least(o.last_word, last_word) - greatest(o.first_word, first_word) + 1) > least(o.last_word - o.first_word, last_word - first_word) + 1
+        and struct(o.told, o.score, o.size, o.template) > struct(told, score, size, template))"""
+    return whole.union(merged.where(F.col("score") >= LEAST_SHARE).where(f"not {better}").select("row", "label", "phrase", "first_word", "last_word", "score"))
 
 
 def license_report(docs: DataFrame) -> DataFrame:
