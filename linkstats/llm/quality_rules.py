@@ -20,8 +20,8 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from linkstats.llm.words import NON_SPACE, Block, Words, byte_sums, gram_hashes, mix, span_hashes, split_words, text_blocks
 
-#: Rows of the sample from which the order of the rules is estimated.
-SAMPLE_ROWS = 2000
+#: Rows of each task in the sample from which the order of the rules is estimated.
+SAMPLE_ROWS = 64
 WINDOW = 5
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CAPITALS = np.isin(np.arange(256), np.arange(0x41, 0x5B))
@@ -36,6 +36,14 @@ class Signals:
     def __init__(self, block: Block) -> None:
         self.block = block
 
+    def part(self, keep: np.ndarray) -> Signals:
+        """The signals of the chosen texts; counts taken already are carried over."""
+        size = np.diff(self.block.bounds)
+        rest = Signals(Block(self.block.rows.filter(pa.array(keep)), self.block.data[np.repeat(keep, size)], np.concatenate([[0], np.cumsum(size[keep])])))
+        counts = {name: value for name, value in vars(self).items() if name not in ("block", "words")}
+        vars(rest).update({name: tuple(v[keep] for v in value) if isinstance(value, tuple) else value[keep] for name, value in counts.items()})
+        return rest
+
     def _count(self, kind: np.ndarray) -> np.ndarray:
         total = np.concatenate([[0], np.cumsum(kind[self.block.data])])
         return np.diff(total[self.block.bounds])
@@ -133,17 +141,10 @@ RULES: dict[str, Callable[[Signals], np.ndarray]] = {
 FLOOR = ("too_short", "repeated_passages")
 
 
-def _part(block: Block, keep: np.ndarray) -> Block:
-    """The block with the chosen texts only."""
-    size = np.diff(block.bounds)
-    return Block(block.rows.filter(pa.array(keep)), block.data[np.repeat(keep, size)], np.concatenate([[0], np.cumsum(size[keep])]))
-
-
-def first_broken(block: Block, order: list[str]) -> np.ndarray:
+def first_broken(signals: Signals, order: list[str]) -> np.ndarray:
     """For each text the first rule in ``order`` that it breaks, as a position; -1 where it breaks none."""
-    found = np.full(len(block.bounds) - 1, -1)
+    found = np.full(len(signals.block.bounds) - 1, -1)
     left = np.arange(len(found))
-    signals = Signals(block)
     for k, name in enumerate(order):
         broken = RULES[name](signals)
         found[left[broken]] = k
@@ -151,13 +152,14 @@ def first_broken(block: Block, order: list[str]) -> np.ndarray:
             left = left[~broken]
             if not len(left):
                 break
-            signals = Signals(_part(signals.block, ~broken))
+            signals = signals.part(~broken)
     return found
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seconds, broken = dict.fromkeys(RULES, 0.0), dict.fromkeys(RULES, 0)
-    for block in text_blocks(batches):
+    first = next((b for b in batches if b.num_rows), None)
+    for block in text_blocks([first.slice(0, SAMPLE_ROWS)] if first else []):
         for name, rule in RULES.items():
             began = time.perf_counter()
             broken[name] += int(rule(Signals(block)).sum())
@@ -166,8 +168,11 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def rule_order(docs: DataFrame) -> list[str]:
-    """The rules by rejections per second, estimated on ``SAMPLE_ROWS`` rows."""
-    sample = docs.select("text").limit(SAMPLE_ROWS).mapInArrow(_measure, "rule string, seconds double, broken long")
+    """The rules by rejections per second, estimated on the first ``SAMPLE_ROWS`` rows of every task.
+
+    A task reads no further than that and sends only its sums.
+    """
+    sample = docs.select("text").mapInArrow(_measure, "rule string, seconds double, broken long")
     sums = sample.groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("broken").alias("broken")).collect()
     rate = {r.rule: r.broken / max(r.seconds, 1e-9) for r in sums}
     return sorted(RULES, key=lambda name: -rate.get(name, 0.0))
@@ -177,11 +182,11 @@ def _judge(batches: Iterator[pa.RecordBatch], order: list[str], counts: bool) ->
     names = pa.array([*order, None], pa.string())
     for block in text_blocks(batches):
         columns = {c: block.rows.column(c) for c in block.rows.schema.names if c != "text" or not counts}
+        s = Signals(block)
         if counts:
-            s = Signals(block)
             columns |= {c: pa.array(getattr(s, c), pa.int64()) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")}
             columns["base_failed"] = pa.array(np.logical_or.reduce([RULES[r](s) for r in FLOOR]))
-        broken = first_broken(block, order)
+        broken = first_broken(s, order)
         columns |= {"kept": pa.array(broken < 0), "rejected_by": names.take(pa.array(np.where(broken < 0, len(order), broken)))}
         yield pa.RecordBatch.from_pydict(columns)
 

@@ -15,7 +15,7 @@ import numpy as np
 from linkstats.llm.words import NON_SPACE, Block, byte_sums, span_hashes, split_words
 
 #: Distinct words a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: First bytes of the characters outside ASCII that count as white space, and of many others.
 _WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -38,7 +38,8 @@ class TokenizerFile:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes of encoded pieces, ascending
+        self.place = np.zeros(0, np.int32)  # their numbers in the order of encoding
         self.ids = np.zeros(1 << 16, np.uint32)
         self.end = np.zeros(1 << 16, np.int64)
 
@@ -61,24 +62,33 @@ class TokenizerFile:
     def _look_up(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The remembered place of each piece, after encoding the new ones."""
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.place) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self._forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.place]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            texts = [data[start[i] : end[i]].tobytes().decode("utf-8", "replace") for i in first[part]]
+        at = np.searchsorted(self.known, distinct)
+        new = np.ones(len(distinct), bool)
+        new[at < len(self.known)] = self.known[at[at < len(self.known)]] != distinct[at < len(self.known)]
+        if new.any():
+            self._encode_new(data, start[first[new]], end[first[new]])
+            numbers = np.arange(len(self.known), len(self.known) + np.count_nonzero(new), dtype=np.int32)
+            self.known, self.place = np.insert(self.known, at[new], distinct[new]), np.insert(self.place, at[new], numbers)
+            at = np.searchsorted(self.known, distinct)
+        return self.place[at][which]
+
+    def _encode_new(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Append the ids of new pieces to the remembered ones."""
+        known = len(self.known)
+        used = int(self.end[known - 1]) if known else 0
+        for at in range(0, len(start), 10_000):
+            texts = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(start[at : at + 10_000], end[at : at + 10_000])]
             coded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            known = len(self.place)
-            sizes = np.cumsum([len(x) for x in coded]) + (self.end[known - 1] if known else 0)
-            while known + len(part) > len(self.end):
+            sizes = used + np.cumsum([len(x) for x in coded])
+            while known + len(coded) > len(self.end):
                 self.end = np.concatenate([self.end, np.zeros_like(self.end)])
             while sizes[-1] > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[sizes[-1] - sum(map(len, coded)) : sizes[-1]] = [i for x in coded for i in x]
-            self.end[known : known + len(part)] = sizes
-            self.place.update(zip((keys[i] for i in part), range(known, known + len(part))))
-        return np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))[which]
+            self.ids[used : sizes[-1]] = [i for x in coded for i in x]
+            self.end[known : known + len(coded)] = sizes
+            known, used = known + len(coded), int(sizes[-1])
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import gzip
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkstats.llm.tables import stored
+
 #: Bytes of a record's content; a longer payload continues in further records.
 SEGMENT_BYTES = 64 << 10
 CHUNK_BYTES = 16 << 10
@@ -96,13 +99,14 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write ``pages`` (``record, url, html, payload_digest, refers_to``) as WARC files below ``path``.
 
     A page with ``refers_to`` becomes a revisit of that record; every other one is stored in full.
-    Spark commits the files, ``RECORDS_PER_FILE`` records to each.
+    Spark commits the gzipped files, ``RECORDS_PER_FILE`` records to each.
     """
     records = pages.mapInArrow(_write, "value string")
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(batches: Iterator[pa.RecordBatch], split: bool) -> Iterator[pa.RecordBatch]:
+    """The records of whole files: the segments of split payloads, or all other records."""
     names = [c.split()[0] for c in RECORD.split(", ")]
     schema = pa.schema([(n, {"segment": pa.int32(), "total_length": pa.int64(), "content": pa.binary(), "truncated": pa.bool_()}.get(n, pa.string())) for n in names])
     for batch in batches:
@@ -116,7 +120,10 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
                 head = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
                 length = int(head["content-length"]) if head.get("content-length", "").isdigit() else 0
-                content = data[end + 4 : end + 4 + length]
+                at = end + 4 + length
+                if ("warc-segment-number" in head) != split:
+                    continue
+                content = data[end + 4 : at]
                 ident, total = head.get("warc-record-id"), head.get("warc-segment-total-length", "")
                 rows.append(
                     {
@@ -132,27 +139,38 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         "truncated": len(content) < length,
                     }
                 )
-                at, size = end + 4 + length, size + length
+                size += length
                 if size > 4 << 20:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+_WHOLE = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("uri", pa.string()), ("refers_to", pa.string()), ("payload_digest", pa.string()), ("payload", pa.binary()), ("complete", pa.bool_())])
+
+
+def _joined(row: dict, segments: list[dict]) -> dict:
+    """A record from its segments in order; without a payload where they don't add up."""
+    body = segments[0]["content"] if len(segments) == 1 else b"".join(s["content"] for s in segments)
+    total = next((s["total_length"] for s in segments if s["total_length"] is not None), None)
+    whole = [s["segment"] for s in segments] == list(range(1, len(segments) + 1)) and not any(s["truncated"] for s in segments)
+    whole = whole and (total == len(body) if len(segments) > 1 or total is not None else True)
+    head, found, rest = body.partition(b"\r\n\r\n")
+    payload = rest if found else body
+    if whole and row["type"] == "response" and b"transfer-encoding: chunked" in head.lower():
+        payload = unchunked(rest)
+    return {c: row[c] for c in _WHOLE.names[:5]} | {"payload": payload if whole else None, "complete": whole and payload is not None}
+
+
 def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            segments = row.pop("segments")
-            body = b"".join(s["content"] for s in segments)
-            total = next((s["total_length"] for s in segments if s["total_length"] is not None), None)
-            whole = [s["segment"] for s in segments] == list(range(1, len(segments) + 1)) and not any(s["truncated"] for s in segments)
-            whole = whole and (total == len(body) if len(segments) > 1 or total is not None else True)
-            head, found, rest = body.partition(b"\r\n\r\n")
-            payload = rest if found else body
-            if whole and row["type"] == "response" and b"transfer-encoding: chunked" in head.lower():
-                payload = unchunked(rest)
-            row |= {"payload": payload if whole else None, "complete": whole and payload is not None}
-            yield pa.RecordBatch.from_pylist([row], pa.schema([("record_id", pa.string()), ("type", pa.string()), ("uri", pa.string()), ("refers_to", pa.string()), ("payload_digest", pa.string()), ("payload", pa.binary()), ("complete", pa.bool_())]))
+            yield pa.RecordBatch.from_pylist([_joined(row, row["segments"])], _WHOLE)
+
+
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _parse(batches, split=False):
+        yield pa.RecordBatch.from_pylist([_joined(row, [row]) for row in batch.to_pylist()], _WHOLE)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -161,14 +179,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``record_id, type, uri, refers_to, payload_digest, payload, complete``. A record that lacks a segment,
     has another length than it says or breaks its framing has a null payload and isn't ``complete``.
     A file is read by one task as a whole, so files should stay well below an executor's memory.
+    The files are read twice: records in one piece are finished where they are read, and only the
+    segments of split payloads are shuffled.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").load(path).select("content")
-    records = files.mapInArrow(_parse, RECORD)
+    records = files.mapInArrow(partial(_parse, split=True), RECORD)
     segment = F.struct("segment", "content", "total_length", "truncated")
     lead = F.col("segment") == 1
     first = {c: F.max(F.when(lead, F.col(c))).alias(c) for c in ("type", "uri", "refers_to", "payload_digest")}
     whole = records.groupBy(F.col("origin").alias("record_id")).agg(*first.values(), F.array_sort(F.collect_list(segment)).alias("segments"))
-    return whole.mapInArrow(_join, "record_id string, type string, uri string, refers_to string, payload_digest string, payload binary, complete boolean")
+    schema = "record_id string, type string, uri string, refers_to string, payload_digest string, payload binary, complete boolean"
+    return files.mapInArrow(_single, schema).union(whole.mapInArrow(_join, schema))
 
 
 def archive_pages(pages: DataFrame, path: str) -> DataFrame:
@@ -187,9 +208,15 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
     name = F.concat(F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("/"), F.monotonically_increasing_id())
     write_archives(rows.select("url", "html", "payload_digest", name.alias("record"), F.when(shared & (F.col("page_id") != F.col("least")), F.col("least")).alias("refers_to")), path)
 
-    stored = read_archives(pages.sparkSession, path)
     page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)", 1).try_cast("long")
-    kept = stored.where("type = 'response'").select(page("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"), F.col("type").alias("record_type"), F.lit(None).cast("long").alias("refers_to"))
-    again = stored.where("type = 'revisit'").select(page("record_id").alias("page_id"), F.substring_index("payload_digest", ":", -1).alias("payload_digest"), F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
-    sizes = kept.groupBy("payload_digest").agg(F.max("payload_bytes").alias("payload_bytes"))
-    return kept.union(again.join(sizes, "payload_digest", "left").select(*kept.columns))
+    again = F.col("type") == "revisit"
+    digest = F.when(again, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256))
+    size = F.when(~again, F.octet_length("payload").cast("long"))
+    found = read_archives(pages.sparkSession, path).where("type in ('response', 'revisit')").select(
+        page("record_id").alias("page_id"), size.alias("payload_bytes"), digest.alias("payload_digest"), F.col("type").alias("record_type"), page("refers_to").alias("refers_to")
+    )
+    found = stored(found, "archived_pages")
+    kept = found.where("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("long"))
+    sizes = kept.where(F.col("payload_bytes") >= LEAST_SHARED).select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
+    again = found.where("record_type = 'revisit'").drop("payload_bytes").join(sizes, ["refers_to", "payload_digest"], "left")
+    return kept.unionByName(again)

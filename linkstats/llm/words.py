@@ -1,7 +1,7 @@
 """Words of whole texts as numpy arrays, for a block of documents at once.
 
 The operators of this package read Arrow batches in Spark tasks. ``text_blocks`` cuts a batch into
-blocks of a few megabytes of text, so a task's memory follows its longest document and not its
+blocks of half a megabyte of text, so a task's memory follows its longest document and not its
 share of the table; ``split_words`` finds the words of a block and a 64-bit hash of each.
 
 Null texts are empty texts. Both word rules work on UTF-8 bytes, where every byte of a character
@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 5
 
 #: Bytes of a word: everything but ASCII white space.
@@ -83,7 +83,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def byte_sums(data: np.ndarray) -> np.ndarray:
     """Running sums from which ``span_hashes`` gets the hash of any stretch of the data."""
-    up, _ = _powers(1 << max(21, len(data).bit_length()))
+    up, _ = _powers(1 << max(19, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     return sums
@@ -91,7 +91,7 @@ def byte_sums(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes from start to end; equal bytes have equal hashes wherever they stand."""
-    _, down = _powers(1 << max(21, (len(sums) - 1).bit_length()))
+    _, down = _powers(1 << max(19, (len(sums) - 1).bit_length()))
     return mix((sums[end] - sums[start]) * down[start])
 
 
