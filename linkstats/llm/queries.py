@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.llm import contamination, exact_substrings, fuzzy_passages, licenses, near_duplicates, packing, quality_rules, secrets, token_counts, warc
+from linkstats.llm import contamination, exact_substrings, fuzzy_passages, licenses, line_runs, near_duplicates, packing, quality_rules, secrets, source_divergence, token_counts, warc
 from linkstats.session import scratch_path
 
 
@@ -74,3 +74,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one."""
     return exact_substrings.remove_repeats(read(spark, folder, "documents")).drop("kept")
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from those of the other sources and of its language."""
+    return source_divergence.source_divergence(read(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because later documents have them too."""
+    dropped = line_runs.drop_repeated_lines(read(spark, folder, "documents"))
+    return dropped.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
