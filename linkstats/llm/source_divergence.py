@@ -4,11 +4,16 @@ Texts are counted by white-space chunk first, since the same chunks return all t
 chunk of the corpus is then split into its terms once, and the terms are joined back to the counts. Term
 frequencies with one added to every count are compared between the sources of a language, and between each
 source and its language, in whole billionths, so results are exact and don't depend on the order of sums.
+
+Counts travel as packed rows, many words to each, dealt by the hash of the word. What is equal was added up
+before, so a frequent word sends one count per task and source and not one per occurrence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,77 +22,178 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkstats.llm.tables import stored
-from linkstats.llm.words import mix, split_words, text_blocks
+from linkstats.llm.tables import grouped, stored
+from linkstats.llm.words import Block, lower_case, mix, split_words, text_blocks
 
-#: A term is a run of ASCII letters and characters outside ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Bytes of a term: ASCII letters and characters outside ASCII.
+LETTERS = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 #: Documents of its language that a term must be in.
 DOCUMENTS = 3
 SCALE = 1_000_000_000
 #: Term counts that are compared in one task.
 COUNTS_PER_TASK = 200_000
-BLOCK_BYTES = 2 << 20
-_CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-CHUNKS = "lang string, source string, chunk string, n long, documents long, first long, last long"
+BLOCK_BYTES = 4 << 20
+PACKED = "bucket long, words binary, fresh binary, langs array<string>, sources array<string>, source binary, n binary, document binary"
 COMPARED = "lang string, source string, part string, item string, value long"
 
 
-def _spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The stretches of UTF-8 data from start to end as strings."""
-    bounds = np.concatenate([[0], np.cumsum(end - start)])
-    picked = data[np.repeat(start - bounds[:-1], end - start) + np.arange(bounds[-1])]
-    return pa.Array.from_buffers(pa.string(), len(start), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(picked)])
+class Counts(NamedTuple):
+    """Words as stretches of ``data``, and how often each source has them.
+
+    An entry names a word, a source, the occurrences and a document. A word has up to ``DOCUMENTS`` entries
+    for one source, each with another document; only the first of them counts occurrences.
+    """
+
+    data: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    hashes: np.ndarray
+    sources: list[tuple[str, str]]
+    word: np.ndarray
+    source: np.ndarray
+    n: np.ndarray
+    document: np.ndarray
+
+
+def _distinct(keys: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by key and document, the places in it where a key begins, and each row's place among its key's distinct documents, -1 for repeats."""
+    order = np.lexsort((document, keys))
+    keys, document = keys[order], document[order]
+    new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    fresh = new | np.append(True, document[1:] != document[:-1])[: len(keys)]
+    first, place = np.flatnonzero(new), np.cumsum(fresh)
+    place -= np.repeat(place[first], np.diff(np.append(first, len(keys))))
+    return order, first, np.where(fresh, place, -1)
+
+
+def _added_up(counts: Counts) -> Counts:
+    """The counts with one set of entries for each word and source."""
+    if not len(counts.word):
+        return counts
+    order, first, place = _distinct(mix(counts.hashes[counts.word] + counts.source.astype(np.uint64)), counts.document)
+    n = np.zeros(len(order), np.int64)
+    n[first] = np.add.reduceat(counts.n[order], first)
+    kept = (place >= 0) & (place < DOCUMENTS)
+    order = order[kept]
+    return counts._replace(word=counts.word[order], source=counts.source[order], n=n[kept], document=counts.document[order])
+
+
+def _joined(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of data one after the other, a space after each, and where each begins."""
+    bounds = np.concatenate([[0], np.cumsum(end - start + 1)])
+    at = np.repeat(start - bounds[:-1], end - start + 1) + np.arange(bounds[-1])
+    out = data[np.minimum(at, len(data) - 1)] if len(at) else data[:0].copy()
+    out[bounds[1:] - 1] = 0x20
+    return out, bounds
+
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers with all first bytes first, then all second bytes and so on, which compresses well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of each language and source with their occurrences, documents, and first and last document."""
-    number = TaskContext.get().partitionId() << 40
+
+def _numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _pack(counts: Counts, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Added-up counts as one row for each bucket of words."""
+    counts = _added_up(counts)
+    if not len(counts.word):
+        return
+    hashes = counts.hashes[counts.word]
+    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((hashes, bucket))
+    hashes, bucket, word = hashes[order], bucket[order], counts.word[order]
+    source, n, document = counts.source[order], counts.n[order], counts.document[order]
+    fresh = np.append(True, hashes[1:] != hashes[:-1])
+    words, bounds = _joined(counts.data, counts.start[word[fresh]], counts.end[word[fresh]])
+    cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
+    known = np.concatenate([[0], np.cumsum(fresh)])
+    rows = []
+    for a, b in zip(cuts, cuts[1:]):
+        used, own = np.unique(source[a:b], return_inverse=True)
+        names = [counts.sources[i] for i in used]
+        text = words[bounds[known[a]] : bounds[known[b]]].tobytes()
+        rows.append((int(bucket[a]), text, fresh[a:b].tobytes(), [x for x, _ in names], [x for _, x in names], _planes(own), _planes(n[a:b]), _planes(document[a:b])))
+    columns = zip(*rows)
+    types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.string()), *[pa.binary()] * 3]
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in PACKED.split(", ")])
+
+
+def _unpack(rows: pa.Table) -> Counts:
+    """The counts of one bucket from all tasks."""
+    rows = rows.to_pylist()
+    data = np.frombuffer(b"".join(r["words"] for r in rows), np.uint8)
+    words = split_words(Block(None, data, np.array([0, len(data)])), lower=False)
+    word = np.cumsum(np.concatenate([np.frombuffer(r["fresh"], bool) for r in rows])) - 1
+    number, source = {}, []
+    for r in rows:
+        own = [number.setdefault(name, len(number)) for name in zip(r["langs"], r["sources"])]
+        source.append(np.array(own)[_numbers(r["source"])])
+    n, document = (np.concatenate([_numbers(r[c]) for r in rows]) for c in ("n", "document"))
+    return Counts(data, words.start, words.end, words.hashes, list(number), word, np.concatenate(source), n, document)
+
+
+def _count_chunks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """How often each source has each white-space chunk."""
+    document = TaskContext.get().partitionId() << 40
     for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
         words, n = split_words(block, lower=False), len(block.rows)
         text = np.repeat(np.arange(n), np.diff(words.first))
-        lang, source = (block.rows.column(c).dictionary_encode() for c in ("lang", "source"))
-        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-        keys = mix(words.hashes + group[text].astype(np.uint64))
-        order = np.argsort(keys, kind="stable")
-        keys, text = keys[order], text[order]
-        fresh = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-        first = np.flatnonzero(fresh)
-        if len(first):
-            last = np.append(first[1:], len(keys)) - 1
-            one = order[first]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "lang": block.rows.column("lang").take(text[first]),
-                    "source": block.rows.column("source").take(text[first]),
-                    "chunk": _spans(block.data, words.start[one], words.end[one]),
-                    "n": last - first + 1,
-                    "documents": np.add.reduceat((fresh | np.append(True, text[1:] != text[:-1])).astype(np.int64), first),
-                    "first": number + text[first],
-                    "last": number + text[last],
-                }
-            )
-        number += n
+        names = list(zip(block.rows.column("lang").to_pylist(), block.rows.column("source").to_pylist()))
+        number = {name: i for i, name in enumerate(dict.fromkeys(names))}
+        source = np.array([number[name] for name in names])[text]
+        yield from _pack(Counts(block.data, words.start, words.end, words.hashes, list(number), np.arange(len(text)), source, np.ones(len(text), np.int64), document + text), buckets)
+        document += n
+
+
+def _split_chunks(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The counts of terms from those of chunks: each distinct chunk is split once, then joined to its counts."""
+    for rows in grouped(batches, "bucket"):
+        chunks = _unpack(rows)
+        _, one, which = np.unique(chunks.hashes, return_index=True, return_inverse=True)
+        data, bounds = _joined(chunks.data, chunks.start[one], chunks.end[one])
+        data = lower_case(data)
+        terms = split_words(Block(None, data, np.array([0, len(data)])), LETTERS, lower=False)
+        first = np.searchsorted(terms.start, bounds)
+        chunk = which[chunks.word]
+        times = np.diff(first)[chunk]
+        entry = np.repeat(np.arange(len(chunk)), times)
+        term = np.arange(len(entry)) - np.repeat(np.cumsum(times) - times, times) + first[chunk[entry]]
+        yield from _pack(Counts(data, terms.start, terms.end, terms.hashes, chunks.sources, term, chunks.source[entry], chunks.n[entry], chunks.document[entry]), buckets)
+
+
+def _kept_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of the terms that enough documents of a language have."""
+    for rows in grouped(batches, "bucket"):
+        counts = _added_up(_unpack(rows))
+        langs = {lang: i for i, lang in enumerate(dict.fromkeys(lang for lang, _ in counts.sources))}
+        lang = np.array([langs[name] for name, _ in counts.sources])[counts.source]
+        order, first, place = _distinct(mix(counts.hashes[counts.word] + lang.astype(np.uint64)), counts.document)
+        enough = np.repeat(np.maximum.reduceat(place, first) >= DOCUMENTS - 1, np.diff(np.append(first, len(order))))
+        kept = order[enough]
+        kept = kept[counts.n[kept] > 0]
+        a, b = counts.start[counts.word[kept]].tolist(), counts.end[counts.word[kept]].tolist()
+        data = counts.data.tobytes()
+        names = [counts.sources[i] for i in counts.source[kept].tolist()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([x for x, _ in names], pa.string()), pa.array([x for _, x in names], pa.string()), pa.array([data[i:j].decode() for i, j in zip(a, b)], pa.string()), pa.array(counts.n[kept])],
+            ["lang", "source", "term", "n"],
+        )
 
 
 def source_terms(docs: DataFrame) -> DataFrame:
     """Occurrences of each kept term in each source of each language: ``lang, source, term, n``.
 
-    A term is kept in a language where ``DOCUMENTS`` of its documents have it. A chunk found in so many
-    settles that for its terms. One found in fewer is known by its first and last document, and different ones
-    are counted over all chunks with the term.
+    A term is kept in a language where at least ``DOCUMENTS`` of its documents have it. That needs no more
+    than so many different documents of each word, whatever number has it.
     """
-    counted = docs.mapInArrow(_count_chunks, CHUNKS).groupBy("lang", "source", "chunk")
-    chunks = stored(counted.agg(*[f(c).alias(c) for f, c in ((F.sum, "n"), (F.sum, "documents"), (F.min, "first"), (F.max, "last"))]), "chunks")
-    split = F.regexp_extract_all(F.translate("chunk", _CAPITALS, _SMALL), F.lit(TERM), F.lit(0))
-    terms = chunks.select("chunk").distinct().select("chunk", F.explode(split).alias("term"))
-    terms = terms.groupBy("chunk", "term").agg(F.count(F.lit(1)).alias("times"))
-    found = chunks.join(terms, "chunk")
-    many = F.array(*[F.lit(-k).cast("long") for k in range(1, DOCUMENTS + 1)])
-    holders = F.explode(F.when(F.col("documents") >= DOCUMENTS, many).otherwise(F.array("first", "last")))
-    kept = found.select("lang", "term", holders.alias("document")).distinct().groupBy("lang", "term").count().where(F.col("count") >= DOCUMENTS)
-    counts = found.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
-    return counts.join(kept, ["lang", "term"], "left_semi").select("lang", "source", "term", "n")
+    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_word = lambda rows: rows.repartition("bucket").sortWithinPartitions("bucket")
+    chunks = by_word(docs.mapInArrow(partial(_count_chunks, buckets=buckets), PACKED))
+    terms = by_word(chunks.mapInArrow(partial(_split_chunks, buckets=buckets), PACKED))
+    return terms.mapInArrow(_kept_terms, "lang string, source string, term string, n long")
 
 
 def _share(count: np.ndarray, total: np.ndarray | int) -> np.ndarray:

@@ -95,6 +95,11 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * down[start])
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def split_words(block: Block, kind: np.ndarray = NON_SPACE, lower: bool = True) -> Words:
     """The words of each text: longest runs of bytes of the given kind, A-Z in lower case if asked."""
     data, bounds = block.data, block.bounds
