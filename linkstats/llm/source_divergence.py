@@ -33,6 +33,8 @@ SCALE = 1_000_000_000
 #: Term counts that are compared in one task.
 COUNTS_PER_TASK = 200_000
 BLOCK_BYTES = 4 << 20
+#: Least number of buckets that words are dealt into; a task holds one at a time.
+BUCKETS = 1024
 PACKED = "bucket long, words binary, fresh binary, langs array<string>, sources array<string>, source binary, n binary, document binary"
 COMPARED = "lang string, source string, part string, item string, value long"
 
@@ -189,7 +191,7 @@ def source_terms(docs: DataFrame) -> DataFrame:
     A term is kept in a language where at least ``DOCUMENTS`` of its documents have it. That needs no more
     than so many different documents of each word, whatever number has it.
     """
-    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(BUCKETS, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     by_word = lambda rows: rows.repartition("bucket").sortWithinPartitions("bucket")
     chunks = by_word(docs.mapInArrow(partial(_count_chunks, buckets=buckets), PACKED))
     terms = by_word(chunks.mapInArrow(partial(_split_chunks, buckets=buckets), PACKED))
