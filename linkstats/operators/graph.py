@@ -269,10 +269,13 @@ def link_pagerank(
     both spread uniformly, r is the L1-normalised solution x of
     x(Y) = (1 - d)/N + d * sum over X->Y of x(X)/k(X), with pages without
     out-links simply sending nothing (Langville and Meyer, 2006). Rounds of
-    that iteration need no global sum, and :func:`pagerank_rounds` gives their
-    number beforehand, so they are chained lazily and evaluated
+    that iteration need no global sum, so they are chained lazily and evaluated
     ``checkpoint_every`` at a time in one job that also cuts the lineage.
 
+    A round passes on only what the round before added. All later rounds together add at most
+    d / (1 - d) times that, so the iteration ends at the first checkpoint where this can't change any
+    rank by more than ``rel_tol``, and after :func:`pagerank_rounds` rounds at the latest.
+
     The edges are stored once, bucketed by source, with a weightless edge from each
     page to itself that keeps pages without in-links. Ranks come out of each
     round partitioned like the buckets, so a round shuffles only the
@@ -301,17 +304,20 @@ def link_pagerank(
         if n == 0:
             return spark.createDataFrame([], "page_id bigint, rank double")
         base = (1.0 - damping) / n
-        x = x.withColumn("x", F.lit(base))
+        x = x.select("node", F.lit(base).alias("x"), F.lit(base).alias("added"))
         rounds = pagerank_rounds(n, damping, rel_tol)
         for i in range(1, rounds + 1):
-            inflow = F.sum(F.col("x") * F.col("w"))
+            so_far = F.sum(F.when(F.col("src") == F.col("dst"), F.col("x")))  # the edge of a page to itself
             x = (
                 graph.join(x.withColumnRenamed("node", "src"), "src")
                 .groupBy(F.col("dst").alias("node"))
-                .agg((F.lit(base) + F.lit(damping) * inflow).alias("x"))
+                .agg(so_far.alias("x"), (F.lit(damping) * F.sum(F.col("added") * F.col("w"))).alias("added"))
+                .select("node", (F.col("x") + F.col("added")).alias("x"), "added")
             )
             if i % checkpoint_every == 0 or i == rounds:
                 x = cut_lineage(x)
+                if x.agg(F.sum("added")).first()[0] * damping / (1.0 - damping) <= rel_tol * base:
+                    break
     finally:
         spark.sql(f"DROP TABLE {table}")
     total = x.agg(F.sum("x")).first()[0]

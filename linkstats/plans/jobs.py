@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.operators import disambiguation, keyphrases, links, mentions, pages
+from linkstats.operators import co_ranking, disambiguation, keyphrases, labelled_text, links, mentions, pages, text_links
 from linkstats.session import is_complete
 from linkstats.sources import page_records, sinks
 from linkstats.sources.dump import dump_records
@@ -61,6 +61,24 @@ def entity_aliases(current: DataFrame, out: str) -> DataFrame:
     return _stored(disambiguation.entity_aliases(current), out)
 
 
+def linked_texts(lines: DataFrame, phrases: DataFrame, current: DataFrame, out: str) -> DataFrame:
+    """Link the chosen phrases of each text to the pages that co-ranking finds, and write the texts to ``out``.
+
+    ``phrases`` are the rows of ``text_keyphrases``. Every text is in the result, with or without links.
+    """
+    best = co_ranking.best_candidates(co_ranking.co_ranking(phrases, current))
+    titled = best.join(current.select("page_id", "title"), "page_id")
+    placed = phrases.select("line_id", "mention", "start", "n_words").join(titled, ["line_id", "mention"])
+    return _stored(text_links.insert_links(lines, placed), out)
+
+
+def labelled_mentions(current: DataFrame, out: str) -> DataFrame:
+    """Write page texts as readers see them (``out/texts``) and their labelled mentions (``out/labels``); returns the labels."""
+    shown = _stored(labelled_text.shown_pages(current), _out(out, "shown"))
+    _stored(shown.select("page_id", "text"), _out(out, "texts"))
+    return _stored(labelled_text.mention_labels(shown, current), _out(out, "labels"))
+
+
 def flatten_dump(lines: DataFrame, out: str, joiner: str = "") -> DataFrame:
     """Cut dump lines into page records, store them keyed, and write one page per text line."""
     records = _stored(dump_records(lines, joiner=joiner), _out(out, "records"))

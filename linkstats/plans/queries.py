@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.operators import approx, disambiguation, graph, history, keyphrases, links, mentions, pages, text_links
+from linkstats.operators import approx, co_ranking as ranking, disambiguation, graph, history, keyphrases, links, mentions, misspellings, pages, text_links
 from linkstats.plans import jobs
 from linkstats.session import scratch_path, stored
 from linkstats.sources import page_records, sinks, tables
@@ -150,6 +150,31 @@ def disambiguation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return disambiguation.held_out_accuracy(stored(current_pages(spark, data_dir), "pages"))
 
 
+def co_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that each text's phrases can mean, ranked together with the phrases over the wiki's links."""
+    cur = stored(current_pages(spark, data_dir), "pages")
+    return ranking.co_ranking(text_keyphrases(spark, data_dir), cur)
+
+
+def linked_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts with links to the pages their phrases mean."""
+    cur = stored(current_pages(spark, data_dir), "pages")
+    phrases = stored(text_keyphrases(spark, data_dir), "text_keyphrases")
+    return jobs.linked_texts(tables.text_lines(spark, data_dir), phrases, cur, scratch_path(spark, "linked_texts"))
+
+
+def labelled_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where page texts mention other pages, by their own links."""
+    cur = stored(current_pages(spark, data_dir), "pages")
+    return jobs.labelled_mentions(cur, scratch_path(spark, "labelled_mentions"))
+
+
+def misspelt_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of the texts that are one or two letters off a page's name."""
+    names = disambiguation.entity_aliases(stored(current_pages(spark, data_dir), "pages"))
+    return misspellings.misspelt_mentions(mention_candidates_lower(spark, data_dir), names)
+
+
 def entity_aliases_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = stored(current_pages(spark, data_dir), "pages")
     return jobs.entity_aliases(cur, scratch_path(spark, "entity_aliases"))

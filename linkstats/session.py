@@ -57,6 +57,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows over ``partitions`` tasks (default: the session's number of shuffle partitions).
+
+    For input that grows a lot in the next step, such as texts about to become phrases: a file is read by as
+    many tasks as it has splits, which can be a single one.
+    """
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists).
 

@@ -1,8 +1,8 @@
 """Parse ``<page>`` records into the page table, and quarantine the rest.
 
-Parsing uses Spark's built-in ``from_xml`` with a narrow schema, so each
-record is parsed where it lies, with no shuffle, and a broken record never
-fails the job: it lands in the quarantine with the first reason that applies.
+Parsing uses Spark's built-in ``from_xml`` with a narrow schema. Records are dealt over the tasks
+first, as a whole export can be one split. A broken record never fails the job: it lands in the
+quarantine with the first reason that applies.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkstats.session import spread
+
 # The record is parsed inside an outer element, so that what follows its end tag is read as well.
 # Arrays, because of repeated elements the first one counts.
 RECORD_SCHEMA = (
@@ -44,7 +46,7 @@ def parse_records(records: DataFrame, xml: str = "xml") -> DataFrame:
     """
     keep = [c for c in records.columns if c != xml]
     wrapped = F.concat(F.lit("<record>"), F.regexp_replace(F.col(xml), DECLARATION, ""), F.lit("</record>"))
-    p = records.select(*keep, F.col(xml).alias("_xml"), F.from_xml(wrapped, RECORD_SCHEMA, XML_OPTIONS).alias("p"))
+    p = spread(records).select(*keep, F.col(xml).alias("_xml"), F.from_xml(wrapped, RECORD_SCHEMA, XML_OPTIONS).alias("p"))
     page = F.get("p.page", F.lit(0))
     revision = F.get(page["revision"], F.lit(0))
     whole = F.col("p._corrupt_record").isNull() & (F.size("p.page") == 1) & _is_page_element(F.col("_xml"))

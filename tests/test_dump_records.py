@@ -6,10 +6,12 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
+from linkstats.operators.mentions import line_ngrams
 from linkstats.sources.dump import dump_records, read_dump_records
-from linkstats.sources.text_files import read_lines
+from linkstats.sources.text_files import read_lines, read_texts
 
 LINE_END_SPACE = re.compile(r"[ \t\r\f\x0b]+$")
 
@@ -108,3 +110,14 @@ def test_numbered_lines_of_split_files(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     got = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in rows)
     assert got == [(name, i + 1, x) for name, lines in texts.items() for i, x in enumerate(lines)]
+
+
+def test_one_split_is_read_by_several_tasks(spark, tmp_path):
+    text = "".join(f"word{i} of line {i}\n" for i in range(200))
+    (tmp_path / "one.txt").write_text(text)
+    for rows in (read_lines(spark, str(tmp_path), partitions=5), read_texts(spark, str(tmp_path), partitions=5)):
+        assert rows.select(F.spark_partition_id()).distinct().count() == 5
+    numbered = read_lines(spark, str(tmp_path), partitions=5).collect()
+    assert "".join(f"{r.line}\n" for r in sorted(numbered, key=lambda r: r.line_no)) == text
+    phrases = line_ngrams(read_texts(spark, str(tmp_path)).withColumn("line_id", F.lit(1)))
+    assert phrases.select(F.spark_partition_id()).distinct().count() > 1
