@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkstats.llm.tables import grouped, stored
+from linkstats.llm.tables import grouped, numbers, planes, stored
 from linkstats.llm.words import Block, lower_case, mix, split_words, text_blocks
 
 #: Bytes of a term: ASCII letters and characters outside ASCII.
@@ -89,15 +89,6 @@ def _joined(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nd
     return out, bounds
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Numbers with all first bytes first, then all second bytes and so on, which compresses well."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _numbers(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
-
-
 def _pack(counts: Counts, buckets: int) -> Iterator[pa.RecordBatch]:
     """Added-up counts as one row for each bucket of words."""
     counts = _added_up(counts)
@@ -117,7 +108,7 @@ def _pack(counts: Counts, buckets: int) -> Iterator[pa.RecordBatch]:
         used, own = np.unique(source[a:b], return_inverse=True)
         names = [counts.sources[i] for i in used]
         text = words[bounds[known[a]] : bounds[known[b]]].tobytes()
-        rows.append((int(bucket[a]), text, fresh[a:b].tobytes(), [x for x, _ in names], [x for _, x in names], _planes(own), _planes(n[a:b]), _planes(document[a:b])))
+        rows.append((int(bucket[a]), text, fresh[a:b].tobytes(), [x for x, _ in names], [x for _, x in names], planes(own), planes(n[a:b]), planes(document[a:b])))
     columns = zip(*rows)
     types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.string()), *[pa.binary()] * 3]
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in PACKED.split(", ")])
@@ -132,8 +123,8 @@ def _unpack(rows: pa.Table) -> Counts:
     number, source = {}, []
     for r in rows:
         own = [number.setdefault(name, len(number)) for name in zip(r["langs"], r["sources"])]
-        source.append(np.array(own)[_numbers(r["source"])])
-    n, document = (np.concatenate([_numbers(r[c]) for r in rows]) for c in ("n", "document"))
+        source.append(np.array(own)[numbers(r["source"])])
+    n, document = (np.concatenate([numbers(r[c]) for r in rows]) for c in ("n", "document"))
     return Counts(data, words.start, words.end, words.hashes, list(number), word, np.concatenate(source), n, document)
 
 

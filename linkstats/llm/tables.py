@@ -50,6 +50,15 @@ def fixed_binary(column: pa.ChunkedArray | pa.Array, dtype: type, width: int) ->
     return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(-1, width)
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Numbers with all first bytes first, then all second bytes and so on, which compresses well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the graph with edges ``(a, b)``: ``node`` and ``component``, its smallest member.
 
