@@ -213,6 +213,26 @@ def keyphraseness(
     return scores(mention_counts(flagged))
 
 
+def held_out_keyphraseness(pages: DataFrame, dictionary: DataFrame, folds: int) -> DataFrame:
+    """For each fold of pages, :func:`keyphraseness` over the pages of all other folds, with its ``fold``.
+
+    A page's fold is ``page_id`` modulo ``folds``. Pages are searched once: counts are taken per fold and
+    those of the other folds added up.
+    """
+    texts = _numbered(anchored_pages(pages))
+    anchors = texts.select(F.explode("anchors").alias("mention")).distinct()
+    flagged = _linked_occurrences(texts, dictionary.join(anchors, "mention", "left_semi"), "page_id")
+    own = F.pmod("page_id", F.lit(folds)).cast("int")
+    counts = flagged.groupBy("mention", own.alias("own")).agg(
+        F.sum(F.col("is_linked") * F.col("multiplicity")).alias("n_linked"), F.sum("multiplicity").alias("n_occurs")
+    )
+    others = F.explode(F.expr(f"filter(sequence(0, {folds - 1}), f -> f <> own)")).alias("fold")
+    sums = counts.select("mention", others, "n_linked", "n_occurs").groupBy("fold", "mention").agg(
+        F.sum("n_linked").alias("n_linked"), F.sum("n_occurs").alias("n_occurs")
+    )
+    return sums.where("n_linked > 0").withColumn("keyphraseness", F.col("n_linked").cast("double") / F.col("n_occurs").cast("double"))
+
+
 def keyphraseness_page_counts(pages: DataFrame, dictionary: DataFrame, key: str = "page_id") -> DataFrame:
     """Keyphraseness with unweighted page counts (dictionary multiplicity divided out)."""
     scored = keyphraseness(pages, dictionary, key)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.operators import approx, co_ranking as ranking, disambiguation, graph, history, keyphrases, links, mentions, misspellings, pages, text_links
+from linkstats.operators import approx, co_ranking as ranking, context_senses, disambiguation, graph, growth, history, keyphrases, labelled_text, link_detection, links, mentions, misspellings, pages, text_links
 from linkstats.plans import jobs
 from linkstats.session import scratch_path, stored
 from linkstats.sources import page_records, sinks, tables
@@ -189,6 +189,27 @@ def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.link_history(tables.revisions(spark, data_dir))
 
 
+def link_graph_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages, redirects, links and red links at the start of each month."""
+    return growth.link_graph_growth(tables.revisions(spark, data_dir))
+
+
+def link_detection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the phrases picked by keyphraseness editors have linked, and how many linked ones it finds."""
+    cur = stored(current_pages(spark, data_dir), "pages")
+    candidates = jobs.mention_candidates(tables.text_lines(spark, data_dir), scratch_path(spark, "link_detection"))
+    shown = stored(labelled_text.shown_pages(cur), "shown_pages")
+    return link_detection.link_detection_accuracy(cur, shown, keyphrases.candidate_dictionary(candidates))
+
+
+def context_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page that each link's words seem to mean, judged by the words around them."""
+    cur = stored(current_pages(spark, data_dir), "pages")
+    shown = stored(labelled_text.shown_pages(cur), "shown_pages")
+    labels = labelled_text.mention_labels(shown, cur)
+    return context_senses.context_disambiguation(labels, context_senses.mention_contexts(shown))
+
+
 # ---------------------------------------------------------------- mentions
 
 
