@@ -3,19 +3,22 @@
 Each job takes DataFrames and an output folder on shared storage, writes
 every result with Spark's committed file output (a stopped job leaves no
 partial result: readers only trust folders with a ``_SUCCESS`` marker),
-and returns the stored result as a DataFrame. Re-running a job overwrites
-its outputs, unless ``resume`` asks to keep those that a stopped run finished.
+and returns the stored result as a DataFrame. No job removes files. Run again
+with the same folder, it writes a new version beside each old output (``scores.v2``
+next to ``scores``), unless ``resume`` asks to keep those that a stopped run
+finished; ``session.latest_output`` names the newest complete version.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.operators import co_ranking, disambiguation, keyphrases, labelled_text, links, mentions, pages, text_links
-from linkstats.session import is_complete
+from linkstats.session import latest_output, next_output
 from linkstats.sources import page_records, sinks
 from linkstats.sources.dump import dump_records
 from linkstats.sources.text_files import read_lines, read_page_lines, read_texts
@@ -27,20 +30,25 @@ def _out(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def _written(spark: SparkSession, path: str, resume: bool, write: Callable[[str], None]) -> str:
+    """Write a new version of the output ``path`` and return where it is; with ``resume`` a finished one will do."""
+    done = latest_output(spark, path) if resume else None
+    if not done:
+        done = next_output(spark, path)
+        write(done)
+    return done
+
+
 def _stored(df: DataFrame, path: str, resume: bool = False) -> DataFrame:
-    spark = df.sparkSession
-    if not (resume and is_complete(spark, path)):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(_written(df.sparkSession, path, resume, df.write.parquet))
 
 
-def _lines(lines: DataFrame, path: str, resume: bool = False) -> None:
-    if not (resume and is_complete(lines.sparkSession, path)):
-        sinks.write_lines(lines, path)
+def _lines(lines: DataFrame, path: str, resume: bool = False) -> str:
+    return _written(lines.sparkSession, path, resume, lambda to: sinks.write_lines(lines, to))
 
 
 def current_pages_snapshot(revisions: DataFrame, out: str) -> DataFrame:
-    """Write the current page table of a revision history to ``out`` (overwriting)."""
+    """Write the current page table of a revision history to ``out``."""
     return _stored(pages.current_pages(revisions), out)
 
 
@@ -57,7 +65,7 @@ def merge_into_pages(current: DataFrame, batch: DataFrame, out: str, resume: boo
 
 
 def entity_aliases(current: DataFrame, out: str) -> DataFrame:
-    """Write the alias dictionary of the current pages to ``out`` (overwriting)."""
+    """Write the alias dictionary of the current pages to ``out``."""
     return _stored(disambiguation.entity_aliases(current), out)
 
 
@@ -107,8 +115,7 @@ def inlink_lists(records: DataFrame, out: str) -> DataFrame:
 def mention_candidates(lines: DataFrame, out: str) -> DataFrame:
     """The candidate job: distinct phrases of a text corpus, one per line in ``out/candidates``."""
     candidates = mentions.mention_candidates(lines)
-    path = _out(out, "candidates")
-    _lines(sinks.candidate_lines(candidates), path)
+    path = _lines(sinks.candidate_lines(candidates), _out(out, "candidates"))
     return lines.sparkSession.read.text(path).select(F.col("value").alias("mention"))
 
 
@@ -171,7 +178,7 @@ def score_dump_files(spark: SparkSession, dumps: str, texts: str, out: str) -> D
     and scores it over the pages. Everything is written under ``out``; returns the scores.
     """
     flatten_dump(read_lines(spark, dumps), out)
-    records = read_page_lines(spark, _out(out, "records_text"))
+    records = read_page_lines(spark, latest_output(spark, _out(out, "records_text")))
     key = ["file_name", "line_no"]
     parse_page_records(records, out, key)
     inlink_lists(records, out)

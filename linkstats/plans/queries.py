@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkstats.operators import approx, co_ranking as ranking, context_senses, disambiguation, graph, growth, history, keyphrases, labelled_text, link_detection, links, mentions, misspellings, pages, text_links
 from linkstats.plans import jobs
-from linkstats.session import scratch_path, stored
+from linkstats.session import job_path, resumes, scratch_path, stored
 from linkstats.sources import page_records, sinks, tables
 from linkstats.sources.dump import dump_records
 
@@ -160,13 +160,13 @@ def linked_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts with links to the pages their phrases mean."""
     cur = stored(current_pages(spark, data_dir), "pages")
     phrases = stored(text_keyphrases(spark, data_dir), "text_keyphrases")
-    return jobs.linked_texts(tables.text_lines(spark, data_dir), phrases, cur, scratch_path(spark, "linked_texts"))
+    return jobs.linked_texts(tables.text_lines(spark, data_dir), phrases, cur, job_path(spark, "linked_texts"))
 
 
 def labelled_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where page texts mention other pages, by their own links."""
     cur = stored(current_pages(spark, data_dir), "pages")
-    return jobs.labelled_mentions(cur, scratch_path(spark, "labelled_mentions"))
+    return jobs.labelled_mentions(cur, job_path(spark, "labelled_mentions"))
 
 
 def misspelt_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def misspelt_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_aliases_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = stored(current_pages(spark, data_dir), "pages")
-    return jobs.entity_aliases(cur, scratch_path(spark, "entity_aliases"))
+    return jobs.entity_aliases(cur, job_path(spark, "entity_aliases"))
 
 
 def entity_relatedness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +302,7 @@ def keyphraseness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.flatten_dump(tables.dump_lines(spark, data_dir), scratch_path(spark, "flatten_dump"))
+    return jobs.flatten_dump(tables.dump_lines(spark, data_dir), job_path(spark, "flatten_dump"))
 
 
 def read_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +315,7 @@ def flatten_dump_spaced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.parse_page_records(
-        tables.page_records(spark, data_dir), scratch_path(spark, "parse_pages")
+        tables.page_records(spark, data_dir), job_path(spark, "parse_pages")
     )
 
 
@@ -324,18 +324,18 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = scratch_path(spark, "dump_pages")
+    out = job_path(spark, "dump_pages")
     records = jobs.flatten_dump(tables.dump_lines(spark, data_dir), out)
     return jobs.parse_page_records(records, out, key=jobs.RECORD_KEY)
 
 
 def inlink_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.inlink_lists(tables.page_records(spark, data_dir), scratch_path(spark, "inlink_lists"))
+    return jobs.inlink_lists(tables.page_records(spark, data_dir), job_path(spark, "inlink_lists"))
 
 
 def mention_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.mention_candidates(
-        tables.text_lines(spark, data_dir), scratch_path(spark, "mention_candidates")
+        tables.text_lines(spark, data_dir), job_path(spark, "mention_candidates")
     )
 
 
@@ -343,7 +343,8 @@ def keyphraseness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.keyphraseness_over_records(
         tables.page_records(spark, data_dir),
         tables.phrase_list(spark, data_dir),
-        scratch_path(spark, "keyphraseness"),
+        job_path(spark, "keyphraseness"),
+        resume=resumes(spark),
     )
 
 
@@ -351,7 +352,8 @@ def dump_link_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.dump_link_statistics(
         tables.dump_lines(spark, data_dir),
         tables.phrase_list(spark, data_dir),
-        scratch_path(spark, "dump_link_statistics"),
+        job_path(spark, "dump_link_statistics"),
+        resume=resumes(spark),
     )
 
 
@@ -359,13 +361,13 @@ def keyphraseness_from_candidates(spark: SparkSession, data_dir: str) -> DataFra
     return jobs.keyphraseness_from_candidates(
         tables.text_lines(spark, data_dir),
         current_pages(spark, data_dir),
-        scratch_path(spark, "keyphraseness_from_candidates"),
+        job_path(spark, "keyphraseness_from_candidates"),
     )
 
 
 def current_pages_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.current_pages_snapshot(
-        tables.revisions(spark, data_dir), scratch_path(spark, "current_pages")
+        tables.revisions(spark, data_dir), job_path(spark, "current_pages")
     )
 
 

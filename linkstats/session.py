@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Names a shared folder in which jobs keep their outputs and progress, one folder for each input.
+JOBS_CONF = "spark.linkstats.jobs.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,6 +38,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "linkstats", f"{name}-{uuid.uuid4().hex}")
 
 
+def resumes(spark: SparkSession) -> bool:
+    """Whether the session names a folder where jobs find what an earlier run finished."""
+    return bool(spark.conf.get(JOBS_CONF, None))
+
+
+def job_path(spark: SparkSession, name: str) -> str:
+    """Where the job ``name`` writes: below the folder in ``spark.linkstats.jobs.dir``, else a fresh folder."""
+    return os.path.join(spark.conf.get(JOBS_CONF), name) if resumes(spark) else scratch_path(spark, name)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
@@ -66,12 +78,31 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever file system it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists).
+    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
-    Uses the Hadoop file system of the path, so it works for any shared store.
-    """
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The existing versions of an output, oldest first: ``path``, ``path.v2``, ``path.v3`` and so on."""
+    path, found = path.rstrip("/"), []
+    while exists(spark, name := f"{path}.v{len(found) + 1}" if found else path):
+        found.append(name)
+    return found
+
+
+def latest_output(spark: SparkSession, path: str) -> str | None:
+    """The newest version of a job's output ``path`` whose write committed; None without one."""
+    return next((p for p in reversed(_versions(spark, path)) if is_complete(spark, p)), None)
+
+
+def next_output(spark: SparkSession, path: str) -> str:
+    """Where the next version of the output ``path`` goes. Nothing that is there already is touched."""
+    n = len(_versions(spark, path))
+    return f"{path.rstrip('/')}.v{n + 1}" if n else path

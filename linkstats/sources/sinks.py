@@ -45,5 +45,5 @@ def record_lines(records: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write one text line per row as UTF-8 files; replaces earlier output atomically per job."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Write one text line per row as UTF-8 files to the new folder ``path``."""
+    lines.select("line").write.text(path)

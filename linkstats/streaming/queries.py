@@ -1,7 +1,7 @@
 """Streaming queries over a table folder: each runs its stream to the end and returns the result.
 
-The table file is read as a stream source; state and progress live in the
-shared checkpoint folder, so a rerun with the same folders resumes.
+The table file is read as a stream source. State and progress live below the folder that the setting
+``spark.linkstats.jobs.dir`` names, where a rerun resumes; without it every run starts afresh.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.operators import keyphrases, links
-from linkstats.session import scratch_path
+from linkstats.session import job_path
 from linkstats.sources import tables
 from linkstats.streaming import jobs
 
@@ -26,8 +26,8 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _pages_stream(spark: SparkSession, data_dir: str, **kwargs) -> str:
-    root = scratch_path(spark, "stream_pages")
+def _pages_stream(spark: SparkSession, data_dir: str, name: str, **kwargs) -> str:
+    root = job_path(spark, name)
     path = tables.table_path(data_dir, "page_revisions")
     # With the table's own types, times stored without a zone become wall-clock times as in batch reads.
     revisions = jobs.read_stream(spark, path, spark.read.parquet(path).schema)
@@ -37,22 +37,22 @@ def _pages_stream(spark: SparkSession, data_dir: str, **kwargs) -> str:
 
 
 def streaming_current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.current_pages(spark, _pages_stream(spark, data_dir))
+    return jobs.current_pages(spark, _pages_stream(spark, data_dir, "stream_pages"))
 
 
 def streaming_inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _pages_stream(spark, data_dir, with_edges=True)
+    root = _pages_stream(spark, data_dir, "stream_inlinks", with_edges=True)
     return links.inlinks(jobs.current_edges(spark, root))
 
 
 def streaming_keyphraseness(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionary = keyphrases.phrase_dictionary(tables.phrase_list(spark, data_dir))
-    root = _pages_stream(spark, data_dir, dictionary=dictionary)
+    root = _pages_stream(spark, data_dir, "stream_keyphraseness", dictionary=dictionary)
     return jobs.current_keyphraseness(spark, root)
 
 
 def streaming_mention_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream_candidates")
+    root = job_path(spark, "stream_candidates")
     lines = jobs.read_stream(spark, tables.table_path(data_dir, "text_lines"), LINE_SCHEMA)
     out = os.path.join(root, "candidates")
     _run(jobs.new_candidates(lines, out, os.path.join(root, "_checkpoint")))
@@ -60,7 +60,7 @@ def streaming_mention_candidates(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def streaming_page_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream_records")
+    root = job_path(spark, "stream_records")
     records = jobs.read_stream(spark, tables.table_path(data_dir, "page_xml"), RECORD_SCHEMA)
     _run(jobs.parse_record_stream(records, root, os.path.join(root, "_checkpoint")))
     return spark.read.parquet(os.path.join(root, "pages")).select("rec_id", "page_id", "title", "text")

@@ -104,11 +104,9 @@ def test_disambiguation_matches_brute_force(spark):
     assert senses["mercury"] == (1, 2, 4)
     assert senses["quicksilver"] == (2, 1, 1)
     assert senses["liquid metal"] == (7, 1, 1)
-    lines = spark.createDataFrame(
-        [(10, "Liquid MERCURY, a liquid metal."), (11, "")], "line_id bigint, text string"
-    )
-    got = sorted((r.line_id, r.mention, r.page_id) for r in disambiguation.disambiguate(lines, disambiguation.sense_table(df)).collect())
-    assert got == [(10, "liquid metal", 7), (10, "mercury", 1)]
+    chosen = spark.createDataFrame([(10, 2, "mercury"), (10, 4, "liquid metal"), (11, 1, "never linked")], "line_id bigint, start int, mention string")
+    linked = disambiguation.link_phrases(chosen, disambiguation.sense_table(df))
+    assert sorted((r.line_id, r.start, r.page_id, r.title) for r in linked.collect()) == [(10, 2, 1, "Mercury (planet)"), (10, 4, 7, "Liquid metal")]
 
 
 def _revisions(spark, rows):
