@@ -3,7 +3,8 @@
 Every three neighbouring words of a document are joined by hash with the places where the templates
 have them. A copy of a template gives hits whose distance, document position minus template position,
 is the same: a diagonal. Hits are counted by diagonal; diagonals that follow each other closely, as a
-dropped or added word makes them, are merged; and a span counts when enough of the template stands in it.
+dropped or added word makes them, are merged; and a span is aligned with the template: a word of the template
+is there if a hit on one of the merged diagonals covers it. The span counts when enough of the words are.
 Notices of related licences differ in a single word. A template with such a word needs it in the span, a
 span with the word is no notice of a licence without it, and of overlapping spans the best one counts.
 """
@@ -23,11 +24,13 @@ from linkstats.llm.words import ALPHANUMERIC, gram_hashes, split_words, text_blo
 GRAM = 3
 #: Word hashes in one row; a longer document takes several rows.
 RUN = 16_384
-#: Share of a notice's three-word runs that must stand in a span, and the words a merge may skip.
-LEAST_SHARE = 0.6
+#: Share of a notice's words that must stand in a span, the number that always must (all of a shorter
+#: one), and the words a merge may skip.
+LEAST_SHARE = 0.7
+LEAST_WORDS = 6
 SHIFT = 6
 #: Words that tell related licences apart.
-TELLING = {"lesser", "affero"}
+TELLING = {"lesser", "affero", "noncommercial"}
 #: Spans that start further apart than this many words don't overlap.
 REACH = 256
 
@@ -53,7 +56,30 @@ NOTICES = [
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial"),
     ("lgpl", "licensed under the gnu lesser general public license version"),
     ("agpl", "licensed under the gnu affero general public license version"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit", "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
+    ("apache-2", "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("gpl", "everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed"),
+    ("isc", "the software is provided as is and the author disclaims all warranties with regard to this software"),
+    ("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary for any purpose"),
 ]
+#: Names of licences as people write them; every word must be there.
+NAMES = [
+    ("gpl", "gnu gpl version"),
+    ("gpl", "gnu general public license"),
+    ("lgpl", "gnu lgpl version"),
+    ("lgpl", "gnu lesser general public license"),
+    ("agpl", "gnu agpl version"),
+    ("agpl", "gnu affero general public license"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
+    ("mpl-2", "mozilla public license 2 0"),
+    ("mpl-2", "mozilla public license version 2 0"),
+    ("mpl-2", "mozilla public license v 2 0"),
+]
+#: What follows "SPDX-License-Identifier:" for each label.
+SPDX = {"mit": "mit", "apache-2": "apache 2 0", "bsd": "bsd", "gpl": "gpl", "lgpl": "lgpl", "agpl": "agpl", "mpl-2": "mpl 2 0", "isc": "isc", "unlicense": "unlicense", "cc-by-nc": "cc by nc"}
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +110,8 @@ def _templates() -> list[tuple[int, str, bool, bool, int, bool, int, int]]:
     whether the run has a telling word, its place, its hash.
     """
     rows = []
-    for number, (label, text) in enumerate([*PHRASES, *NOTICES]):
+    tags = [(label, f"spdx license identifier {name}") for label, name in SPDX.items()]
+    for number, (label, text) in enumerate([*PHRASES, *NOTICES, *NAMES, *tags]):
         (block,) = text_blocks([pa.RecordBatch.from_pydict({"text": [text]})])
         grams = gram_hashes(split_words(block, ALPHANUMERIC).hashes, GRAM).view(np.int64).tolist()
         told = [word in TELLING for word in text.split()]
@@ -96,31 +123,33 @@ def license_spans(docs: DataFrame) -> DataFrame:
     """Licence notices in ``docs`` (``row, text``): ``row, label, phrase, first_word, last_word, score``.
 
     Words are runs of letters, digits and characters outside ASCII, A-Z in lower case, numbered from 0.
-    ``score`` is the share of the template found in the span; 1 for a phrase. ``last_word`` is the
+    ``score`` is the share of the template's words found in the span; 1 for a phrase. ``last_word`` is the
     word after which the span ends.
     """
     spark = docs.sparkSession
     schema = "template int, label string, phrase boolean, special boolean, size int, telling boolean, place int, gram long"
-    templates = F.broadcast(spark.createDataFrame(_templates(), schema))  # the two lists above, a few hundred rows
+    templates = F.broadcast(spark.createDataFrame(_templates(), schema))  # the lists above, some hundred rows
     grams = docs.mapInArrow(_grams, "row long, start long, grams array<long>")
     hits = grams.select("row", "start", F.posexplode("grams").alias("at", "gram")).join(templates, "gram")
     hits = hits.withColumn("word", F.col("start") + F.col("at")).withColumn("diagonal", F.col("word") - F.col("place"))
-    votes = hits.groupBy("row", "template", "label", "phrase", "special", "size", "diagonal").agg(F.count("*").alias("votes"), F.count_if("telling").alias("told"), F.min("word").alias("low"), F.max("word").alias("high"))
+    votes = hits.groupBy("row", "template", "label", "phrase", "special", "size", "diagonal").agg(F.count("*").alias("votes"), F.count_if("telling").alias("told"), F.collect_set("place").alias("places"), F.min("word").alias("low"), F.max("word").alias("high"))
     whole = votes.where("phrase and votes = size").selectExpr("row", "label", "phrase", "low as first_word", f"high + {GRAM - 1} as last_word", "1.0D as score")
 
     by_place = Window.partitionBy("row", "template").orderBy("low", "diagonal")
     near = (F.col("low") - F.lag("high").over(by_place) <= SHIFT + GRAM) & (F.abs(F.col("diagonal") - F.lag("diagonal").over(by_place)) <= SHIFT)
     merged = votes.where("not phrase").withColumn("new", F.when(near, 0).otherwise(1)).withColumn("span", F.sum("new").over(by_place))
-    merged = merged.groupBy("row", "template", "label", "phrase", "special", "size", "span").agg(F.sum("votes").alias("votes"), (F.sum("told") > 0).alias("told"), F.min("low").alias("first_word"), (F.max("high") + GRAM - 1).alias("last_word"))
-    merged = merged.withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("size")))
-    merged = merged.where(F.col("told") | (~F.col("special") & (F.col("score") >= LEAST_SHARE)))
+    merged = merged.groupBy("row", "template", "label", "phrase", "special", "size", "span").agg(F.flatten(F.collect_list("places")).alias("places"), (F.sum("told") > 0).alias("told"), F.min("low").alias("first_word"), (F.max("high") + GRAM - 1).alias("last_word"))
+    present = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + GRAM - 1)))))
+    length = F.col("size") + GRAM - 1
+    merged = merged.withColumn("score", present / length).withColumn("enough", (F.col("score") >= LEAST_SHARE) & (present >= F.least(length, F.lit(LEAST_WORDS))))
+    merged = merged.where(F.col("told") | (~F.col("special") & F.col("enough")))
 
     around = Window.partitionBy("row").orderBy("first_word").rangeBetween(-REACH, REACH)
     merged = merged.withColumn("others", F.collect_list(F.struct("label", "told", "score", "size", "template", "first_word", "last_word")).over(around))
     better = """exists(others, o -> o.label <> label
         and 2 * (least(o.last_word, last_word) - greatest(o.first_word, first_word) + 1) > least(o.last_word - o.first_word, last_word - first_word) + 1
         and struct(o.told, o.score, o.size, o.template) > struct(told, score, size, template))"""
-    return whole.union(merged.where(F.col("score") >= LEAST_SHARE).where(f"not {better}").select("row", "label", "phrase", "first_word", "last_word", "score"))
+    return whole.union(merged.where("enough").where(f"not {better}").select("row", "label", "phrase", "first_word", "last_word", "score"))
 
 
 def license_report(docs: DataFrame) -> DataFrame:
