@@ -23,6 +23,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def looked_up(rows: DataFrame, values: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """Join ``rows`` with ``values``, which has one row for each ``key``, without gathering a common key's rows.
+
+    Keys with more than one in ``share`` of the rows number fewer than ``share``, so their values go to
+    every task; only the rows of all other keys are shuffled. ``rows`` is read several times, so it should be a
+    stored table.
+    """
+    least = rows.count() // share
+    common = rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > least + 1).select(key)
+    common = F.broadcast(stored(values.join(common, key, "left_semi"), "common"))
+    rest = rows.join(common.select(key), key, "left_anti").join(values, key)
+    return rows.join(common, key).unionByName(rest)
+
+
 def grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The runs of rows with equal integer ``key`` in a partition sorted by it, one table per run."""
     held: list[pa.RecordBatch] = []

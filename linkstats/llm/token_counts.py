@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkstats.llm.tables import looked_up, stored
 from linkstats.llm.tokens import tokenizer
 from linkstats.llm.words import text_blocks
 
@@ -70,5 +71,5 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache: str, keeps_space:
     new.select(F.lit(version).alias("version"), "digest", "n_tokens").write.mode("append").parquet(cache)
 
     counts = spark.read.schema(CACHE).parquet(cache).where(F.col("version") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
-    sizes = rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest")
-    return sizes.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    sizes = stored(rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "sizes")
+    return looked_up(sizes, counts, "digest").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
