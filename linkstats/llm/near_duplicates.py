@@ -11,6 +11,8 @@
 4. Where a band still holds several components, each set outside the component of the band's leading
    set meets every set of another component, in blocks of bounded size that report only the links it
    takes to join components. So no link is lost to step 2, and no pairs within a group are listed.
+   Bands of more than one block hold texts of one template: there, sets meet only where they share one of
+   their rarest shingles, as similar sets always do.
 
 Documents with equal sets take part as one set, so copies cost nothing beyond their sketch.
 """
@@ -26,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkstats.llm.tables import components, fixed_binary, grouped, stored
+from linkstats.llm.tables import components, fixed_binary, grouped, looked_up, stored
 from linkstats.llm.words import gram_hashes, mix, split_words, text_blocks
 
 BITS = 9
@@ -219,13 +221,49 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.select("a", "b", "leads", "shingles").mapInArrow(partial(_linked, percent=percent), "a long, b long")
 
 
-def _apart(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that join sets which share a band but no component yet, found on 32 bits of each shingle."""
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set."""
+    for batch in batches:
+        for node, shingles in zip(batch.column("node").to_pylist(), batch.column("shingles")):
+            values = np.frombuffer(shingles.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), node)), pa.array(values)], ["node", "shingle"])
+
+
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles (as ``band``) through which each set meets every set that is similar enough.
+
+    With all shingles ordered from rare to frequent, the first one that two such sets share is among the first
+    ``size - ceil(size * percent / 100) + 1`` of both. Those that no other set has are counted but not returned.
+    """
+    rows = stored(sets.select("node", "shingles").mapInArrow(_shingle_rows, "node long, shingle long"), "crowded")
+    often = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = rows.join(often, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    size = sets.select("node", F.expr("octet_length(shingles) div 8").alias("size"))
+    first = shared.join(size, "node").withColumn("first", F.expr(f"size(shared) - (size * {percent} + 99) div 100 + 1"))
+    return first.where("first > 0").select("node", F.explode(F.expr("slice(shared, 1, int(first))")).alias("x")).select("node", F.col("x.shingle").alias("band"))
+
+
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows ``(node, band)`` whose band holds several sets, with the smallest of these, which leads the band."""
+    ends = rows.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    return rows.join(ends.drop("most"), "band")
+
+
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The bands that hold several components: ``n`` sets, ``m`` of them outside the leading set's component."""
     lead = labels.select(F.col("node").alias("least"), F.col("component").alias("leading"))
     members = members.join(labels, "node").join(lead, "least").withColumn("outside", F.expr("component <> leading"))
-    blocks = members.groupBy("band").agg(F.count("*").alias("n"), F.count_if("outside").alias("m")).where("m > 0")
-    rows = members.join(blocks.selectExpr("band", f"ceil(n / {BLOCK}) as cols", f"ceil(m / {BLOCK}) as rows"), "band")
-    rows = rows.withColumn("own", F.xxhash64("node"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("n"), F.count_if("outside").alias("m")).where("m > 0")
+    return members.join(sizes, "band").select("node", "component", "outside", "band", "n", "m")
+
+
+def _apart(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join sets which share a band but no component yet, found on 32 bits of each shingle."""
+    bands = stored(_unsettled(members, labels), "unsettled")
+    crowd = bands.where(f"n > {BLOCK}").select("node").distinct()
+    rare = stored(_rarest(sets.join(crowd, "node", "left_semi"), percent), "rarest")
+    rows = bands.where(f"n <= {BLOCK}").unionByName(_unsettled(_shared(rare), labels))
+    rows = rows.selectExpr("*", f"ceil(n / {BLOCK}) as cols", f"ceil(m / {BLOCK}) as rows", "xxhash64(node) as own")
     target = rows.selectExpr("node", "component", "false as outside", "band", "pmod(own, cols) as col", "explode(sequence(0, rows - 1)) as row")
     query = rows.where("outside").selectExpr("node", "component", "outside", "band", "explode(sequence(0, cols - 1)) as col", "pmod(own, rows) as row")
     placed = target.unionByName(query).join(sets.select("node", "short"), "node")
@@ -255,8 +293,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     banded = distinct.select("node", "sketch").mapInArrow(_bands, "node long, bands array<long>")
     banded = banded.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    members = stored(banded.join(shared.drop("most"), "band"), "bands")
+    members = stored(_shared(banded), "bands")
 
     side = {x: distinct.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"}
     pairs = members.where("least < node").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
@@ -276,5 +313,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     named = distinct.join(final, "node", "left").select("digest", "least_id", F.coalesce("component", "node").alias("component"))
     named = named.join(named.groupBy("component").agg(F.min("least_id").alias("component_id")), "component").select("digest", "component_id")
-    out = sketched.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    rows = sketched.select("doc_id", "n_shingles", "digest")
+    alone = rows.where("digest is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    out = looked_up(rows.where("digest is not null"), stored(named, "components"), "digest").select(*alone.columns).unionByName(alone)
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
