@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.operators import approx, co_ranking as ranking, context_senses, disambiguation, graph, growth, history, keyphrases, labelled_text, link_detection, links, mentions, misspellings, pages, text_links
+from linkstats.operators import approx, co_ranking as ranking, communities, context_senses, disambiguation, graph, growth, history, keyphrases, labelled_text, link_detection, links, mentions, misspellings, pages, text_links
 from linkstats.plans import jobs
 from linkstats.session import job_path, resumes, scratch_path, stored
 from linkstats.sources import page_records, sinks, tables
@@ -126,6 +126,11 @@ def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.link_pagerank(cur, links.link_edges(cur))
 
 
+def page_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = stored(current_pages(spark, data_dir), "current_pages")
+    return communities.page_communities(cur, links.link_edges(cur))
+
+
 def namespace_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.namespace_page_counts(
         current_pages(spark, data_dir, ["ns", "text"]), tables.site_namespaces(spark, data_dir)
