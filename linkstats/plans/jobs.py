@@ -43,8 +43,8 @@ def _stored(df: DataFrame, path: str, resume: bool = False) -> DataFrame:
     return df.sparkSession.read.parquet(_written(df.sparkSession, path, resume, df.write.parquet))
 
 
-def _lines(lines: DataFrame, path: str, resume: bool = False) -> str:
-    return _written(lines.sparkSession, path, resume, lambda to: sinks.write_lines(lines, to))
+def _lines(lines: DataFrame, path: str, resume: bool = False, compression: str | None = None) -> str:
+    return _written(lines.sparkSession, path, resume, lambda to: sinks.write_lines(lines, to, compression))
 
 
 def current_pages_snapshot(revisions: DataFrame, out: str) -> DataFrame:
@@ -113,9 +113,12 @@ def inlink_lists(records: DataFrame, out: str) -> DataFrame:
 
 
 def mention_candidates(lines: DataFrame, out: str) -> DataFrame:
-    """The candidate job: distinct phrases of a text corpus, one per line in ``out/candidates``."""
+    """The candidate job: distinct phrases of a text corpus, one per line in ``out/candidates``.
+
+    The phrases are many times the texts and repeat their words, so the files are compressed with gzip.
+    """
     candidates = mentions.mention_candidates(lines)
-    path = _lines(sinks.candidate_lines(candidates), _out(out, "candidates"))
+    path = _lines(sinks.candidate_lines(candidates), _out(out, "candidates"), compression="gzip")
     return lines.sparkSession.read.text(path).select(F.col("value").alias("mention"))
 
 

@@ -44,6 +44,6 @@ def record_lines(records: DataFrame) -> DataFrame:
     return records.select(F.col("xml").alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write one text line per row as UTF-8 files to the new folder ``path``."""
-    lines.select("line").write.text(path)
+def write_lines(lines: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write one text line per row as UTF-8 files to the new folder ``path``, plain unless ``compression`` is named."""
+    lines.select("line").write.text(path, compression=compression)

@@ -225,3 +225,11 @@ def test_dump_job_resumes_without_redoing_outputs(spark, tmp_path):
     assert os.path.getmtime(marker) == stamp
     for part in ("records", "pages", "rejected", "inlinks_text", "keyphraseness/scores", "keyphraseness/histogram_text"):
         assert os.path.exists(os.path.join(out, part, "_SUCCESS"))
+
+
+def test_candidate_files_are_compressed_and_read_back(spark, tmp_path):
+    lines = spark.createDataFrame([(1, "the capital, city"), (2, "capital")], "line_id bigint, text string")
+    got = {r.mention for r in jobs.mention_candidates(lines, str(tmp_path / "out")).collect()}
+    assert got == {"the", "capital", "city", "the capital", "capital city", "the capital city"}
+    parts = list((tmp_path / "out" / "candidates").glob("part-*"))
+    assert parts and all(p.name.endswith(".txt.gz") for p in parts)
