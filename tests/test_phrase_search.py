@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from linkstats.operators import keyphrases, phrase_search
+from pyspark.sql import functions as F
+
+from linkstats.operators import keyphrases, phrase_search, text_links
 
 
 def _texts() -> list[str | None]:
@@ -34,3 +36,22 @@ def test_texts_are_searched_where_they_are(spark):
 def test_empty_dictionary_gives_no_matches(spark):
     pages = spark.createDataFrame([(1, "a party")], "page_id bigint, norm_text string")
     assert keyphrases.mention_matches(pages, spark.createDataFrame([], "mention string, multiplicity bigint")).count() == 0
+
+
+def test_runs_of_whole_words_are_found_with_their_places(spark):
+    texts = [t and " ".join(t.split()) for t in _texts()]
+    grams = lambda t: [(i + 1, n, " ".join(t.split(" ")[i : i + n])) for n in range(1, 9) for i in range(len(t.split(" ")) - n + 1)]
+    phrases = {m for t in texts[2:20] for _, _, m in grams(t)[::5]} | {"art", "ar", "art ", " a", "absent"}
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id bigint, text string")
+    dictionary = spark.createDataFrame([(p,) for p in sorted(phrases)], "mention string")
+    words = lines.select("line_id", F.split("text", " ").alias("words"))
+    found = words.select("line_id", F.inline(phrase_search.contained_runs(F.col("words"), dictionary))).join(dictionary, "mention")
+    got = sorted(tuple(r) for r in found.select("line_id", "start", "n_words", "mention").collect())
+    assert got == sorted((i, *g) for i, t in enumerate(texts) for g in grams(t or "") if g[2] in phrases)
+
+
+def test_only_known_phrases_leave_the_tasks(spark):
+    lines = spark.createDataFrame([(1, "a party in a capital city")], "line_id bigint, text string")
+    scored = spark.createDataFrame([("capital city", 0.5)], "mention string, keyphraseness double")
+    plan = text_links.text_keyphrases(lines, scored)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(" not in plan  # no row for each run of words
