@@ -55,3 +55,11 @@ def test_only_known_phrases_leave_the_tasks(spark):
     scored = spark.createDataFrame([("capital city", 0.5)], "mention string, keyphraseness double")
     plan = text_links.text_keyphrases(lines, scored)._jdf.queryExecution().optimizedPlan().toString()
     assert "sequence(" not in plan  # no row for each run of words
+
+
+def test_whole_word_scores_make_no_row_for_each_run_of_words(spark):
+    pages = spark.createDataFrame([(1, "A", "a party in a capital city, a capital city")], "page_id bigint, title string, text string")
+    dictionary = spark.createDataFrame([("capital city", 2), ("art", 1)], "mention string, multiplicity bigint")
+    found = keyphrases.whole_word_matches(pages, dictionary)
+    assert [tuple(r) for r in found.collect()] == [(1, "capital city", 2)]
+    assert "sequence(" not in found._jdf.queryExecution().optimizedPlan().toString()
