@@ -103,6 +103,14 @@ def test_words_around_a_name_tell_its_meaning(spark, rare):
     assert (got[8, 50], got[9, 50]) == (6, 9)  # each knows the other's page only
 
 
+def test_counts_of_nearby_words_are_not_repeated_for_each_fold(spark):
+    """A mention has many nearby words, so a row of each count for every other fold would multiply what is shuffled."""
+    labels = spark.createDataFrame([(i, 1, "Mercury", i % 2, ["orbit"]) for i in range(20)], "page_id long, start int, mention string, target_page_id long, words array<string>")
+    guesses = context_senses.context_disambiguation(labels.drop("words"), labels.select("page_id", "start", "words"))
+    plan = guesses._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode(filter(") == 1  # of the mentions' own counts, to find the commonest page
+
+
 def test_context_guesses_are_as_good_as_the_commonest_page(spark):
     cur = stored(pages.current_pages(tables.revisions(spark, data_dir("sf0.01")), ["title", "text"]), "pages")
     shown = stored(labelled_text.shown_pages(cur), "shown")
