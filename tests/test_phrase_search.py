@@ -63,3 +63,11 @@ def test_whole_word_scores_make_no_row_for_each_run_of_words(spark):
     found = keyphrases.whole_word_matches(pages, dictionary)
     assert [tuple(r) for r in found.collect()] == [(1, "capital city", 2)]
     assert "sequence(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_large_tables_are_thinned_out_before_their_join(spark):
+    phrases = [(t or "") + str(i) for i, t in enumerate(_texts() * 50)]
+    known = spark.createDataFrame([(p,) for p in phrases[::20]], "mention string")
+    rows = spark.createDataFrame([(p,) for p in phrases], "phrase string")
+    kept = {r.phrase for r in rows.where(phrase_search.may_be_among(F.col("phrase"), known)).collect()}
+    assert kept >= set(phrases[::20]) and len(kept) < len(phrases) / 10
