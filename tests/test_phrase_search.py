@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from linkstats.operators import keyphrases, phrase_search, text_links
+from linkstats.operators import keyphrases, mentions, phrase_search, text_links
 
 
 def _texts() -> list[str | None]:
@@ -71,3 +71,14 @@ def test_large_tables_are_thinned_out_before_their_join(spark):
     rows = spark.createDataFrame([(p,) for p in phrases], "phrase string")
     kept = {r.phrase for r in rows.where(phrase_search.may_be_among(F.col("phrase"), known)).collect()}
     assert kept >= set(phrases[::20]) and len(kept) < len(phrases) / 10
+
+
+def test_candidates_are_taken_from_runs_of_words(spark):
+    texts = [*_texts(), "a", "a", "b a", "x\x01 x x\x01y x", "A a b", "one two three four five six seven eight nine ten"]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id bigint, text string").repartition(5)
+    for n_min, n_max, lower in [(1, 8, False), (1, 8, True), (2, 3, False), (1, 1, False)]:
+        found = mentions.mention_candidates(lines, n_min, n_max, lower)
+        words = [r.tokens for r in mentions.line_tokens(lines, lower).collect()]
+        runs = {" ".join(w[i : i + n]) for w in words for n in range(n_min, n_max + 1) for i in range(len(w) - n + 1)}
+        assert sorted(r.mention for r in found.collect()) == sorted(runs)
+        assert "hashpartitioning(mention" not in found._jdf.queryExecution().executedPlan().toString()  # phrases would be many times the texts
